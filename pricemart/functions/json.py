@@ -66,3 +66,10 @@ def integer_or_null(text: str | Column, type_name: str = "bigint") -> Column:
     """Integer text to an integer; anything else (including spaces) gives NULL."""
     c = _col(text)
     return F.when(is_integer_text(c), c.try_cast(type_name))
+
+
+def canonical_json(text: str | Column) -> Column:
+    """Text that is equal for equal JSON values: object keys sorted, no
+    insignificant whitespace.  Text that does not parse is kept as it is."""
+    c = _col(text)
+    return F.coalesce(F.to_json(F.try_parse_json(c)), c)

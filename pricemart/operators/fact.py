@@ -47,7 +47,10 @@ def used_stage(stage: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     return used
 
 
-def parse_results(stage: DataFrame) -> DataFrame:
+ROW_KEYS = ("month_id", "city_id", "aggregate_id")
+
+
+def parse_results(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFrame:
     """Parse each staged row's JSON once, before any explode.
 
     Adds ``results`` (the parsed array, NULL when unusable) and ``bad`` (the
@@ -58,31 +61,25 @@ def parse_results(stage: DataFrame) -> DataFrame:
     parsed = F.from_json("json_data", RESULTS)
     opens_array = F.coalesce(F.col("json_data").rlike(r"^\s*\["), F.lit(False))
     bad = ~opens_array | F.coalesce(F.size(parsed) <= 0, F.lit(True))
-    with_parsed = stage.select(
-        "month_id", "city_id", "aggregate_id", F.when(opens_array, parsed).alias("results")
-    )
+    with_parsed = stage.select(*keys, F.when(opens_array, parsed).alias("results"))
     return with_parsed.select(
-        "month_id",
-        "city_id",
-        "aggregate_id",
+        *keys,
         F.coalesce(F.size("results") <= 0, F.lit(True)).alias("bad"),
         "results",
     )
 
 
-def stage_results(stage: DataFrame) -> DataFrame:
+def stage_results(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFrame:
     """One row per result of each staged row; a row whose JSON is bad gives a
     single row with NULL result and ``bad`` set.
 
     Columns: month_id, city_id, aggregate_id, bad, category_text, value_text.
     """
-    exploded = parse_results(stage).select(
-        "month_id", "city_id", "aggregate_id", "bad", F.explode_outer("results").alias("r")
+    exploded = parse_results(stage, keys).select(
+        *keys, "bad", F.explode_outer("results").alias("r")
     )
     return exploded.select(
-        "month_id",
-        "city_id",
-        "aggregate_id",
+        *keys,
         "bad",
         result_category_text(F.col("r")).alias("category_text"),
         result_value_text(F.col("r")).alias("value_text"),
@@ -102,12 +99,10 @@ def rejected_periods(stage: DataFrame) -> DataFrame:
     )
 
 
-def result_values(stage: DataFrame) -> DataFrame:
+def result_values(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFrame:
     """:func:`stage_results` with ``category_id`` (bigint) and ``value`` (decimal)."""
-    return stage_results(stage).select(
-        "month_id",
-        "city_id",
-        "aggregate_id",
+    return stage_results(stage, keys).select(
+        *keys,
         "bad",
         integer_or_null("category_text").alias("category_id"),
         lenient_number("value_text").alias("value"),
