@@ -26,7 +26,7 @@ from pricemart.schemas import FACT_MEASURES, FIRST_PERIOD, LAST_PERIOD
 from pricemart.sources import feeds as landed
 from pricemart.sources import fetch
 from pricemart.sources.tables import period_scan as scan_periods
-from pricemart.sources.tables import read_table
+from pricemart.sources.tables import JSON_TABLES, read_table, spread
 
 log = logging.getLogger("pricemart")
 
@@ -44,6 +44,8 @@ class Inputs:
         if name.startswith("_"):
             raise AttributeError(name)
         df = read_table(self.spark, self.data_dir, name)
+        if name in JSON_TABLES:
+            df = spread(df)
         setattr(self, name, df)
         return df
 
@@ -54,12 +56,14 @@ class Inputs:
         return self.__dict__["fact"]
 
 
-def open_warehouse(spark: SparkSession, data_dir: str, job: str) -> tuple[Warehouse, Inputs]:
-    """A fresh warehouse for one run, holding the stored tables of ``data_dir``."""
+def open_warehouse(
+    spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...] = STORED
+) -> tuple[Warehouse, Inputs]:
+    """A fresh warehouse for one run, holding the stored ``tables`` of ``data_dir``."""
     t = Inputs(spark, data_dir)
     wh = Warehouse(spark, run_dir(spark, job))
-    for name in STORED:
-        wh.import_table(name, getattr(t, name))
+    for name in tables:
+        wh.import_table(name, read_table(spark, data_dir, name))
     return wh, t
 
 
@@ -173,7 +177,7 @@ def periods_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every period that has a current landing in the stored stage."""
-    wh, t = open_warehouse(spark, data_dir, "stage_raw")
+    wh, t = open_warehouse(spark, data_dir, "stage_raw", ("raw_stage",))
     new = current_stage_rows(t.release_feeds)
     received = t.release_feeds.select("feed_id").distinct().count()
     wh.replace_periods("raw_stage", new.rows)
@@ -211,16 +215,23 @@ def fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows of every period of the stored stage, checked and written."""
-    wh, t = open_warehouse(spark, data_dir, "build_fact")
-    built = build_fact_rows(wh.read("raw_stage"))
+    """Fact rows of every period of the stored stage, checked and written.
+
+    The candidate rows are written once to the run's scratch folder; the
+    checks and the publish both read that copy, so the JSON is parsed once.
+    """
+    wh, t = open_warehouse(spark, data_dir, "build_fact", ())
+    built = build_fact_rows(t.raw_stage)
+    scratch = f"{wh.root}/_scratch/fact_rows"
+    built.fact.write.parquet(scratch)
+    candidate = spark.read.parquet(scratch)
     for r in built.rejected.collect():
         log.warning("period %s rejected: %s", r.month_id, r.reason)
-    violations = checks.violations(built.fact, t.areas, t.category_dim, t.calendar_days)
+    violations = checks.violations(candidate, t.areas, t.category_dim, t.calendar_days)
     n_bad = violations.count()
     if n_bad:
         log.warning("fact checks found %s violations; the fact is written as built", n_bad)
-    wh.replace_periods("fact", built.fact)
+    wh.replace_periods("fact", candidate)
     return wh.read("fact")
 
 
@@ -363,14 +374,14 @@ def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, t = open_warehouse(spark, data_dir, "upsert_areas")
+    wh, t = open_warehouse(spark, data_dir, "upsert_areas", ("areas",))
     up = dimensions.upsert_areas(wh.read("areas"), t.area_feeds)
     wh.write_dimension("areas", up.result)
     return wh.read("areas")
 
 
 def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, t = open_warehouse(spark, data_dir, "upsert_categories")
+    wh, t = open_warehouse(spark, data_dir, "upsert_categories", ("category_dim",))
     for r in dimensions.category_feed_checks(t.metadata_feeds).where("skip_reason is not null").collect():
         log.warning("metadata fetch %s skipped: %s", r.feed_id, r.skip_reason)
     up = dimensions.upsert_categories(wh.read("category_dim"), t.metadata_feeds)
@@ -428,3 +439,44 @@ def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("created tables: %s", created)
     wh.register_views()
     return wh.describe()
+
+
+# --- streams -------------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    from pricemart.sources.tables import stream_table
+
+    return stream_table(spark, data_dir, name, schema)
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricemart.schemas import RELEASE_FEEDS
+    from pricemart.streaming.incremental import IncrementalLoad
+
+    wh, _ = open_warehouse(spark, data_dir, "incremental_load")
+    job = IncrementalLoad(wh)
+    job.run(_stream_of(spark, data_dir, "release_feeds", RELEASE_FEEDS), f"{wh.root}/_checkpoint")
+    return job.result()
+
+
+def revision_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricemart.schemas import RELEASE_FEEDS
+    from pricemart.streaming.revisions import RevisionStream
+
+    wh = Warehouse(spark, run_dir(spark, "revision_stream"))
+    job = RevisionStream(wh)
+    job.run(_stream_of(spark, data_dir, "release_feeds", RELEASE_FEEDS), f"{wh.root}/_checkpoint")
+    return job.result()
+
+
+def stream_area_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricemart.schemas import DIMENSION_FEEDS
+    from pricemart.streaming.areas import AreaStream
+
+    wh, t = open_warehouse(spark, data_dir, "stream_area_upsert", ())
+    base = f"{wh.root}/areas_base"
+    t.areas.write.parquet(base)
+    job = AreaStream(wh, base)
+    job.run(_stream_of(spark, data_dir, "area_feeds", DIMENSION_FEEDS), f"{wh.root}/_checkpoint")
+    return wh.read("areas")
