@@ -180,7 +180,7 @@ def stage_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, t = open_warehouse(spark, data_dir, "stage_raw", ("raw_stage",))
     new = current_stage_rows(t.release_feeds)
     received = t.release_feeds.select("feed_id").distinct().count()
-    wh.replace_periods("raw_stage", new.rows)
+    wh.replace_periods("raw_stage", new.rows, clustered=True)
     log.info("stage_raw: %s landings received, %s rows written", received, wh.read("raw_stage").join(F.broadcast(new.periods), "month_id", "left_semi").count())
     return wh.read("raw_stage").dropDuplicates(STAGE_KEY)
 
@@ -243,9 +243,12 @@ def fact_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*out.columns)
 
 
-def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_series(spark: SparkSession, data_dir: str, area_name: str = "Capital Serrana") -> DataFrame:
+    """One area's series; only that area's staged JSON is parsed."""
     t = Inputs(spark, data_dir)
-    return series.index_series(t.fact, t.category_dim, t.areas, t.calendar_days)
+    area = t.areas.where(F.col("city_name") == area_name).select("city_id")
+    fact = fact_of(t.raw_stage, cities=area)
+    return series.index_series(fact, t.category_dim, t.areas, t.calendar_days, area_name)
 
 
 def level_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,14 +124,19 @@ def measure_averages() -> list:
     return cols
 
 
-def build_fact(stage: DataFrame, periods: DataFrame | None = None) -> FactBuild:
+def build_fact(
+    stage: DataFrame, periods: DataFrame | None = None, cities: DataFrame | None = None
+) -> FactBuild:
     """Explode, extract and pivot the stage into fact rows.
 
     Identical repeated stage rows need no dedup: they repeat every value the
-    same number of times, which leaves each average unchanged.
+    same number of times, which leaves each average unchanged.  ``cities``
+    (a ``city_id`` column) limits the parse to those areas' rows; rejection
+    still looks at every area of a period, as a bad row anywhere rejects it.
     """
     used = used_stage(stage, periods)
-    values = result_values(used)
+    parsed = used if cities is None else used.join(cities.select("city_id").distinct(), "city_id", "left_semi")
+    values = result_values(parsed)
     keys = ["month_id", "city_id", "category_id"]
     grouped = values.where(F.col("category_id").isNotNull()).groupBy(*keys).agg(
         *measure_averages()
@@ -152,5 +157,5 @@ def build_fact(stage: DataFrame, periods: DataFrame | None = None) -> FactBuild:
     return FactBuild(fact, rejected)
 
 
-def fact_of(stage: DataFrame, periods: DataFrame | None = None) -> DataFrame:
-    return build_fact(stage, periods).fact
+def fact_of(stage: DataFrame, periods: DataFrame | None = None, cities: DataFrame | None = None) -> DataFrame:
+    return build_fact(stage, periods, cities).fact

@@ -42,7 +42,8 @@ def current_stage_rows(
 
     Only the narrow landing columns take part in choosing the current
     landing; bodies are joined back by ``feed_id`` once the choice is made.
-    Copies of a landing (same feed_id) collapse to one row per key.  Without
+    Copies of a landing (same feed_id) collapse to one row per key.  The rows
+    come out clustered by (month_id, city_id), ready for a partitioned write.  Without
     a ``load_time`` the rows are stamped with the latest fetch time of
     ``stamp_from`` (default: ``feeds``).
     """
@@ -53,10 +54,10 @@ def current_stage_rows(
         source = feeds if stamp_from is None else stamp_from
         stamp = source.agg(default_load_time(source).alias("load_time"))
         load_col = F.col("load_time")
-        variables = response_variables(chosen).crossJoin(F.broadcast(stamp))
+        variables = response_variables(chosen, validated=True).crossJoin(F.broadcast(stamp))
     else:
         load_col = load_time
-        variables = response_variables(chosen)
+        variables = response_variables(chosen, validated=True)
     rows = variables.select(
         "month_id",
         "city_id",
@@ -66,7 +67,10 @@ def current_stage_rows(
         "api_url",
         load_col.cast("timestamp_ntz").alias("created_at"),
         load_col.cast("timestamp_ntz").alias("updated_at"),
-    ).dropDuplicates(STAGE_KEY)
+    )
+    # One shuffle clusters the rows for the period-partitioned write and
+    # collapses copies of a landing within each partition.
+    rows = rows.repartition("month_id", "city_id").dropDuplicates(STAGE_KEY)
     periods = current.select("month_id").distinct()
     return Restage(rows, periods, current)
 

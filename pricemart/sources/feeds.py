@@ -95,14 +95,15 @@ def reject_landings(feeds: DataFrame) -> DataFrame:
     )
 
 
-def response_variables(feeds: DataFrame) -> DataFrame:
-    """Usable-or-not array bodies to one row per variable object.
+def response_variables(feeds: DataFrame, validated: bool = False) -> DataFrame:
+    """Array bodies to one row per variable object.
 
     Keeps the request columns; ``json_data`` is the variable's ``resultados``
     subtree as JSON text.  Only landings with status 200 and an array body are
-    read; an empty array yields no rows.
+    read; an empty array yields no rows.  ``validated`` skips that test for
+    landings already known usable, so their bodies are not scanned twice.
     """
-    readable = feeds.where((F.col("http_status") == 200) & is_json_array("body"))
+    readable = feeds if validated else feeds.where((F.col("http_status") == 200) & is_json_array("body"))
     return readable.select(
         "feed_id",
         "month_id",

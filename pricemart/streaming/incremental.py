@@ -50,7 +50,7 @@ class IncrementalLoad:
             periods = F.broadcast(periods_frame(self.spark, touched))
             seen = self._store().join(periods, "month_id", "left_semi")
             new = current_stage_rows(seen, stamp_from=seen)
-            self.wh.replace_periods("raw_stage", new.rows)
+            self.wh.replace_periods("raw_stage", new.rows, clustered=True)
             stage = self.wh.read("raw_stage").join(periods, "month_id", "left_semi")
             self.wh.replace_periods("fact", build_fact(stage).fact)
             stage_rows = stage.count()
