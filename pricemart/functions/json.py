@@ -59,11 +59,12 @@ def lenient_number(text: str | Column) -> Column:
 
 
 def is_integer_text(text: str | Column) -> Column:
-    return F.coalesce(_col(text).rlike(r"^-?[0-9]+$"), F.lit(False))
+    """Decimal digits with an optional sign; surrounding white space is allowed."""
+    return F.coalesce(_col(text).rlike(r"^\s*[+-]?[0-9]+\s*$"), F.lit(False))
 
 
 def integer_or_null(text: str | Column, type_name: str = "bigint") -> Column:
-    """Integer text to an integer; anything else (including spaces) gives NULL."""
+    """Integer text to an integer; anything else gives NULL."""
     c = _col(text)
     return F.when(is_integer_text(c), c.try_cast(type_name))
 

@@ -23,7 +23,7 @@ WITH used AS (
     FROM results
 ), vals AS (
     SELECT month_id, city_id, aggregate_id,
-           CASE WHEN regexp_full_match(category_text, '-?[0-9]+') THEN TRY_CAST(category_text AS BIGINT) END AS category_id,
+           CASE WHEN regexp_full_match(category_text, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(category_text AS BIGINT) END AS category_id,
            TRY_CAST(value_text AS DECIMAL(30, 12)) AS value
     FROM cells
 )

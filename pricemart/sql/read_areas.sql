@@ -8,6 +8,6 @@ WITH readable AS (
     FROM readable
 )
 SELECT feed_id, fetched_at, CAST(entry_pos AS INTEGER) AS entry_pos,
-       CASE WHEN regexp_full_match(e ->> 'id', '-?[0-9]+') THEN TRY_CAST(e ->> 'id' AS BIGINT) END AS city_id,
+       CASE WHEN regexp_full_match(e ->> 'id', '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(e ->> 'id' AS BIGINT) END AS city_id,
        e ->> 'nome' AS city_name, e -> 'nivel' ->> 'id' AS level_id
 FROM entries
