@@ -97,13 +97,16 @@ def missing_requests(spark: SparkSession, feeds: DataFrame, areas: DataFrame, fi
     )
 
 
-def landing_values(feeds: DataFrame) -> DataFrame:
+def landing_values(feeds: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Per usable landing, variable and category: the value build_fact would
     take (average of numeric values, rounded half up to six places).
 
+    ``only`` (a ``feed_id`` column) limits the parse to those landings.
     Columns: feed_id, month_id, city_id, fetched_at, aggregate_id, category_id, value.
     """
     usable = classify_landings(feeds).where("usable").select("feed_id")
+    if only is not None:
+        usable = usable.join(only.select("feed_id").distinct(), "feed_id", "left_semi")
     bodies = feeds.join(usable, "feed_id", "left_semi")
     variables = response_variables(bodies).where(F.col("aggregate_id").isin(*USED_VARIABLES))
     vals = result_values(variables, ("feed_id", "aggregate_id"))
@@ -135,7 +138,10 @@ def revision_cells(feeds: DataFrame) -> DataFrame:
             F.col("cur.feed_id").alias("current_feed_id"),
         )
     )
-    vals = landing_values(feeds).select("feed_id", "aggregate_id", "category_id", "value")
+    compared = ends.select(F.col("first_feed_id").alias("feed_id")).unionByName(
+        ends.select(F.col("current_feed_id").alias("feed_id"))
+    )
+    vals = landing_values(feeds, compared).select("feed_id", "aggregate_id", "category_id", "value")
     first = vals.join(ends.select("first_feed_id").withColumnRenamed("first_feed_id", "feed_id"), "feed_id", "left_semi")
     cur = vals.join(ends.select("current_feed_id").withColumnRenamed("current_feed_id", "feed_id"), "feed_id", "left_semi")
     f = first.join(ends, first.feed_id == ends.first_feed_id).select(
@@ -252,15 +258,22 @@ def duplicate_results(stage: DataFrame) -> DataFrame:
     )
 
 
+def json_digest(text: str):
+    """SHA-256 of the canonical JSON text: equal for equal JSON values.
+
+    Comparing digests keeps the JSON itself out of the shuffles of a join."""
+    return F.sha2(canonical_json(text), 256)
+
+
 def _stage_side(stage: DataFrame) -> DataFrame:
-    return stage.select(*STAGE_KEY, canonical_json("json_data").alias("stored_json")).dropDuplicates(STAGE_KEY)
+    return stage.select(*STAGE_KEY, json_digest("json_data").alias("stored_json")).dropDuplicates(STAGE_KEY)
 
 
 def stage_drift(stage: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per (period, area) with stored rows and a current landing, how each
     variable compares: same, changed, stage_only or landing_only."""
     new = current_stage_rows(feeds, F.lit(None))
-    landing = new.rows.select(*STAGE_KEY, canonical_json("json_data").alias("landed_json"))
+    landing = new.unclustered.select(*STAGE_KEY, json_digest("json_data").alias("landed_json")).dropDuplicates(STAGE_KEY)
     stored = _stage_side(stage)
     pairs = stored.select("month_id", "city_id").distinct().join(
         new.current.select("month_id", "city_id"), ["month_id", "city_id"]
@@ -278,7 +291,7 @@ def stage_drift(stage: DataFrame, feeds: DataFrame) -> DataFrame:
 def periods_to_reload(stage: DataFrame, feeds: DataFrame) -> DataFrame:
     """Periods with a current landing whose reload would change the stage."""
     new = current_stage_rows(feeds, F.lit(None))
-    landing = new.rows.select(*STAGE_KEY, canonical_json("json_data").alias("landed_json"))
+    landing = new.unclustered.select(*STAGE_KEY, json_digest("json_data").alias("landed_json")).dropDuplicates(STAGE_KEY)
     stored = _stage_side(stage)
     loaded = F.broadcast(new.periods)
     stored = stored.join(loaded, "month_id", "left_semi")

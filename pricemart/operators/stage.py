@@ -19,9 +19,10 @@ STAGE_KEY = list(TABLE_KEYS["raw_stage"])
 
 
 class Restage(NamedTuple):
-    rows: DataFrame  # new stage rows of the loaded periods
+    rows: DataFrame  # new stage rows of the loaded periods, clustered, one per key
     periods: DataFrame  # month_id of every loaded period
     current: DataFrame  # the current landing of each (month_id, city_id)
+    unclustered: DataFrame  # the same rows before clustering (copies not yet collapsed)
 
 
 def default_load_time(feeds: DataFrame) -> Column:
@@ -58,7 +59,7 @@ def current_stage_rows(
     else:
         load_col = load_time
         variables = response_variables(chosen, validated=True)
-    rows = variables.select(
+    unclustered = variables.select(
         "month_id",
         "city_id",
         "aggregate_id",
@@ -70,9 +71,9 @@ def current_stage_rows(
     )
     # One shuffle clusters the rows for the period-partitioned write and
     # collapses copies of a landing within each partition.
-    rows = rows.repartition("month_id", "city_id").dropDuplicates(STAGE_KEY)
+    rows = unclustered.repartition("month_id", "city_id").dropDuplicates(STAGE_KEY)
     periods = current.select("month_id").distinct()
-    return Restage(rows, periods, current)
+    return Restage(rows, periods, current, unclustered)
 
 
 def restage(stage: DataFrame, feeds: DataFrame, load_time: Column | None = None) -> DataFrame:
