@@ -334,6 +334,11 @@ def weight_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weight_check(t.fact, t.category_dim)
 
 
+def aggregation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return analytics.aggregation_check(t.fact, t.category_dim)
+
+
 def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fact_coverage(Inputs(spark, data_dir).fact)
 

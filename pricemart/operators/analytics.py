@@ -169,6 +169,40 @@ def weight_check(fact: DataFrame, categories: DataFrame, level: int = 1) -> Data
     )
 
 
+def aggregation_check(fact: DataFrame, categories: DataFrame) -> DataFrame:
+    """The general index's change over the month against the weighted mean of
+    its level-1 groups' changes, per area and month.
+
+    recomputed = sum(weight x change) / sum(weight) over the level-1 groups
+    that publish both; groups counts them and weight_sum adds their weights.
+    Rows need a published general-index change and at least one such group.
+    """
+    levels = categories.select("category_id", "level")
+    rows = fact.join(levels, "category_id").where(F.col("level").isin(0, 1))
+    w = F.col("month_weight").cast("double")
+    v = F.col("month_variation").cast("double")
+    both = (F.col("level") == 1) & w.isNotNull() & v.isNotNull()
+    agg = rows.groupBy("month_id", "city_id").agg(
+        F.max(F.when(F.col("level") == 0, F.col("month_variation"))).alias("published"),
+        F.count(F.when(F.col("level") == 0, F.lit(1))).alias("general_rows"),
+        F.sum(F.when(both, w * v)).alias("wv"),
+        F.sum(F.when(both, w)).alias("weight_sum"),
+        F.count(F.when(both, F.lit(1))).alias("groups"),
+    )
+    recomputed = F.col("wv") / F.col("weight_sum")
+    return agg.where(
+        (F.col("general_rows") == 1) & F.col("published").isNotNull() & (F.col("groups") > 0)
+    ).select(
+        "month_id",
+        "city_id",
+        "published",
+        recomputed.alias("recomputed"),
+        (F.col("published").cast("double") - recomputed).alias("difference"),
+        "groups",
+        "weight_sum",
+    )
+
+
 def fact_coverage(fact: DataFrame) -> DataFrame:
     """First and last month of each series, months present and gaps between."""
     agg = fact.groupBy(*SERIES_KEYS).agg(

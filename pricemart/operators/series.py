@@ -157,20 +157,31 @@ def latest_by_area(fact: DataFrame, categories: DataFrame, areas: DataFrame, cal
 
 def area_comparison(fact: DataFrame, categories: DataFrame, areas: DataFrame) -> DataFrame:
     """Areas ranked by their general index's change over the month, per month
-    (ties share a rank)."""
+    (ties share a rank: 1, 1, 3).
+
+    The rank of a value is one plus the number of larger values that month,
+    so it is computed on a per-month histogram of distinct values (small,
+    aggregated map-side) and joined back; the rows themselves are never
+    gathered into one task per month.
+    """
     kept = (
         fact.join(categories.select("category_id", "level"), "category_id")
         .join(areas.select("city_id", "city_name"), "city_id")
         .where((F.col("level") == 0) & F.col("month_variation").isNotNull())
     )
-    w = Window.partitionBy("month_id").orderBy(F.col("month_variation").desc())
-    return kept.select(
+    counts = kept.groupBy("month_id", "month_variation").agg(F.count("*").alias("n"))
+    larger = (
+        Window.partitionBy("month_id")
+        .orderBy(F.col("month_variation").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = counts.select(
         "month_id",
-        "city_id",
-        "category_id",
-        "city_name",
         "month_variation",
-        F.rank().over(w).alias("rank_in_month"),
+        (F.coalesce(F.sum("n").over(larger), F.lit(0)) + 1).cast("int").alias("rank_in_month"),
+    )
+    return kept.join(ranks, ["month_id", "month_variation"]).select(
+        "month_id", "city_id", "category_id", "city_name", "month_variation", "rank_in_month"
     )
 
 
