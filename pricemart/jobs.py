@@ -339,6 +339,15 @@ def aggregation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.aggregation_check(t.fact, t.category_dim)
 
 
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.series_gaps(Inputs(spark, data_dir).fact)
+
+
+def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return dimensions.category_history(t.category_dim, t.metadata_feeds)
+
+
 def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fact_coverage(Inputs(spark, data_dir).fact)
 

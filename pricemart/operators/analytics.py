@@ -214,6 +214,28 @@ def fact_coverage(fact: DataFrame) -> DataFrame:
     return agg.withColumn("months_missing", (span - F.col("months_present")).cast("int"))
 
 
+def series_gaps(fact: DataFrame) -> DataFrame:
+    """Missing months inside each series: one row per gap between two fact
+    rows of the same (city_id, category_id), with its first and last month."""
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("month_id")
+    rows = fact.select(
+        *SERIES_KEYS,
+        "month_id",
+        period_index("month_id").alias("pidx"),
+        F.lag(period_index("month_id")).over(w).alias("prev_pidx"),
+    ).where(F.col("pidx") - F.col("prev_pidx") > 1)
+
+    def month_of(idx):
+        return (F.floor((idx - 1) / 12) * 100 + ((idx - 1) % 12) + 1).cast("int")
+
+    return rows.select(
+        *SERIES_KEYS,
+        month_of(F.col("prev_pidx") + 1).alias("gap_first"),
+        month_of(F.col("pidx") - 1).alias("gap_last"),
+        (F.col("pidx") - F.col("prev_pidx") - 1).cast("int").alias("months"),
+    )
+
+
 def fact_with_labels(fact: DataFrame, areas: DataFrame, categories: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every fact row with all dimension attributes (left joins: no row dropped)."""
     cats = categories.select("category_id", "category_id_name", "category_code", "category_name", "level")
