@@ -8,21 +8,15 @@ JSON are parsed map-side and never shuffled whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import days_after_period, days_in_year, period_range, utc_day
-from pricemart.functions.json import canonical_json, integer_or_null, json_array_size
-from pricemart.operators.fact import measure_averages, result_values, stage_results
+from pricemart.functions.json import canonical_json, json_array_size
+from pricemart.operators.fact import result_values, stage_results
 from pricemart.operators.stage import STAGE_KEY, current_stage_rows
-from pricemart.schemas import MEASURE_BY_VARIABLE, USED_VARIABLES
-from pricemart.sources.feeds import (
-    classify_landings,
-    current_landings,
-    read_areas,
-    rejection_reason,
-    response_variables,
-)
+from pricemart.schemas import USED_VARIABLES
+from pricemart.sources.feeds import classify_landings, read_areas, response_variables
 
 
 # --- landings ---------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import periods_frame
-from pricemart.operators.fact import build_fact, rejected_periods
+from pricemart.operators.fact import build_fact, rejected_periods, used_stage
 from pricemart.operators.stage import current_stage_rows
 from pricemart.plans.warehouse import Warehouse
 from pricemart.schemas import RELEASE_FEEDS
@@ -72,9 +72,9 @@ class IncrementalLoad:
         """Fact rows of the periods that have a current landing; periods that
         the build rejects have none."""
         current = current_landings(classify_landings(self._store())).select("month_id").distinct()
-        stage = self.wh.read("raw_stage")
+        rejected = rejected_periods(used_stage(self.wh.read("raw_stage"))).select("month_id")
         return (
             self.wh.read("fact")
             .join(F.broadcast(current), "month_id", "left_semi")
-            .join(F.broadcast(rejected_periods(stage.where(F.col("aggregate_id").isin(63, 66, 69, 2265))).select("month_id")), "month_id", "left_anti")
+            .join(F.broadcast(rejected), "month_id", "left_anti")
         )

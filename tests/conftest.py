@@ -14,6 +14,14 @@ def data_root() -> str:
     return root.rstrip("/")
 
 
+def folder(name: str) -> str:
+    """A data folder under TEST_DATA_DIR; the test is skipped when it is absent."""
+    path = f"{data_root()}/{name}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return f"{data_root()}/sf0.01"

@@ -1,12 +1,10 @@
 """Every job with reference SQL returns what DuckDB returns for that SQL."""
 
-import os
-
 import pytest
 
 from pricemart import jobs
 from pricemart import sql as refsql
-from tests.conftest import data_root
+from tests.conftest import folder as folder_path
 from tests.helpers import duck, duck_rows, norm
 
 
@@ -27,9 +25,7 @@ def _local_tz_rows(df):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", refsql.names())
 def test_job_matches_reference_sql(spark, name, folder):
-    path = f"{data_root()}/{folder}"
-    if not os.path.isdir(path):
-        pytest.skip(f"no {folder} data")
+    path = folder_path(folder)
     df = getattr(jobs, name)(spark, path)
     cols, expected = duck_rows(duck(path), refsql.statement(name))
     assert df.columns == cols
