@@ -390,10 +390,17 @@ def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select("date", "month", "month_name", "month_abbr", "year")
 
 
+def _log_counts(dimension: str, up, entries: DataFrame, key: str) -> None:
+    counts = {r.action: r.rows for r in dimensions.upsert_counts(up, entries, key).collect()}
+    log.info("%s upsert: %s", dimension, counts)
+
+
 def upsert_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landed area list; the new dimension goes to a new version."""
     wh, t = open_warehouse(spark, data_dir, "upsert_areas", ("areas",))
     up = dimensions.upsert_areas(wh.read("areas"), t.area_feeds)
     wh.write_dimension("areas", up.result)
+    _log_counts("areas", up, dimensions.used_area_entries(t.area_feeds), "city_id")
     return wh.read("areas")
 
 
@@ -403,6 +410,7 @@ def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("metadata fetch %s skipped: %s", r.feed_id, r.skip_reason)
     up = dimensions.upsert_categories(wh.read("category_dim"), t.metadata_feeds)
     wh.write_dimension("category_dim", up.result)
+    _log_counts("categories", up, dimensions.used_category_entries(t.metadata_feeds), "category_id")
     return wh.read("category_dim")
 
 
