@@ -38,8 +38,9 @@ class FactBuild(NamedTuple):
 def used_stage(stage: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Stage rows of the four used variables, optionally restricted to a period list.
 
-    The period restriction is a semi join against a small period table, so the
-    month_id predicate reaches a partitioned scan as a dynamic partition filter.
+    The period restriction is a semi join against a small broadcast period
+    table; callers that hold the list on the driver filter the scan with a
+    literal IN list instead, which prunes a partitioned stage statically.
     """
     used = stage.where(F.col("aggregate_id").isin(*USED_VARIABLES))
     if periods is not None:
@@ -60,7 +61,6 @@ def parse_results(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFra
     """
     parsed = F.from_json("json_data", RESULTS)
     opens_array = F.coalesce(F.col("json_data").rlike(r"^\s*\["), F.lit(False))
-    bad = ~opens_array | F.coalesce(F.size(parsed) <= 0, F.lit(True))
     with_parsed = stage.select(*keys, F.when(opens_array, parsed).alias("results"))
     return with_parsed.select(
         *keys,

@@ -14,7 +14,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.functions.dates import periods_frame
 from pricemart.operators.fact import build_fact, rejected_periods, used_stage
 from pricemart.operators.stage import current_stage_rows
 from pricemart.plans.warehouse import Warehouse
@@ -47,14 +46,13 @@ class IncrementalLoad:
         ]
         stage_rows = fact_rows = 0
         if touched:
-            periods = F.broadcast(periods_frame(self.spark, touched))
-            seen = self._store().join(periods, "month_id", "left_semi")
+            seen = self._store().where(F.col("month_id").isin(touched))
             new = current_stage_rows(seen, stamp_from=seen)
             self.wh.replace_periods("raw_stage", new.rows, clustered=True)
-            stage = self.wh.read("raw_stage").join(periods, "month_id", "left_semi")
+            stage = self.wh.read("raw_stage").where(F.col("month_id").isin(touched))
             self.wh.replace_periods("fact", build_fact(stage).fact)
             stage_rows = stage.count()
-            fact_rows = self.wh.read("fact").join(periods, "month_id", "left_semi").count()
+            fact_rows = self.wh.read("fact").where(F.col("month_id").isin(touched)).count()
         received = batch.select("feed_id").distinct().count()
         self.spark.createDataFrame(
             [(batch_id, received, len(touched), stage_rows, fact_rows)],

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.functions.dates import periods_frame
 from pricemart.operators.diagnostics import landing_values
 from pricemart.plans.warehouse import Warehouse
 from pricemart.sources.feeds import classify_landings
@@ -66,9 +65,8 @@ class RevisionStream:
         touched = [r.month_id for r in usable.select("month_id").distinct().collect()]
         if not touched:
             return
-        periods = F.broadcast(periods_frame(self.spark, touched))
-        meta = self.spark.read.parquet(self.meta).join(periods, "month_id", "left_semi")
-        cells = self.spark.read.parquet(self.cells).join(periods, "month_id", "left_semi").drop("month_id")
+        meta = self.spark.read.parquet(self.meta).where(F.col("month_id").isin(touched))
+        cells = self.spark.read.parquet(self.cells).where(F.col("month_id").isin(touched)).drop("month_id")
         changes = value_changes(meta, cells)
         (
             changes.repartition("month_id", "city_id")
