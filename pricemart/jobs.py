@@ -343,6 +343,15 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.series_gaps(Inputs(spark, data_dir).fact)
 
 
+def weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weight_drift(Inputs(spark, data_dir).fact)
+
+
+def area_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return dimensions.area_history(t.areas, t.area_feeds)
+
+
 def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return dimensions.category_history(t.category_dim, t.metadata_feeds)

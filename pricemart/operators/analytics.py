@@ -214,6 +214,26 @@ def fact_coverage(fact: DataFrame) -> DataFrame:
     return agg.withColumn("months_missing", (span - F.col("months_present")).cast("int"))
 
 
+def weight_drift(fact: DataFrame) -> DataFrame:
+    """Change of each category's basket weight from the calendar month just
+    before, per area: reweighting between releases shows up as large moves."""
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("month_id")
+    rows = fact.where(F.col("month_weight").isNotNull()).select(
+        *SERIES_KEYS,
+        "month_id",
+        "month_weight",
+        F.lag("month_weight").over(w).alias("previous"),
+        F.lag(period_index("month_id")).over(w).alias("prev_index"),
+    )
+    return rows.where(F.col("prev_index") == period_index("month_id") - 1).select(
+        *SERIES_KEYS,
+        "month_id",
+        "month_weight",
+        "previous",
+        (F.col("month_weight") - F.col("previous")).cast(MEASURE_TYPE).alias("delta"),
+    )
+
+
 def series_gaps(fact: DataFrame) -> DataFrame:
     """Missing months inside each series: one row per gap between two fact
     rows of the same (city_id, category_id), with its first and last month."""
