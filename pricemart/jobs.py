@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricemart.functions.dates import period_range
 from pricemart.operators import analytics, checks, diagnostics, dimensions, series
 from pricemart.operators.fact import build_fact as build_fact_rows
-from pricemart.operators.fact import fact_of
+from pricemart.operators.fact import fact_of, finish_fact, rejected_from_marked
 from pricemart.operators.stage import STAGE_KEY, current_stage_rows, restage
 from pricemart.plans import loads
 from pricemart.plans.warehouse import Warehouse
@@ -221,12 +221,13 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     checks and the publish both read that copy, so the JSON is parsed once.
     """
     wh, t = open_warehouse(spark, data_dir, "build_fact", ())
-    built = build_fact_rows(t.raw_stage)
-    scratch = f"{wh.root}/_scratch/fact_rows"
-    built.fact.write.parquet(scratch)
-    candidate = spark.read.parquet(scratch)
-    for r in built.rejected.collect():
+    scratch = f"{wh.root}/_scratch/marked"
+    build_fact_rows(t.raw_stage).marked.write.parquet(scratch)
+    marked = spark.read.parquet(scratch)
+    rejected = rejected_from_marked(marked)
+    for r in rejected.collect():
         log.warning("period %s rejected: %s", r.month_id, r.reason)
+    candidate = finish_fact(marked, rejected)
     violations = checks.violations(candidate, t.areas, t.category_dim, t.calendar_days)
     n_bad = violations.count()
     if n_bad:

@@ -33,6 +33,7 @@ from pricemart.schemas import FACT_MEASURES, MEASURE_BY_VARIABLE, MEASURE_TYPE,
 class FactBuild(NamedTuple):
     fact: DataFrame
     rejected: DataFrame  # month_id, reason
+    marked: DataFrame  # every aggregated group with its ``bad`` flag, before rejection
 
 
 def used_stage(stage: DataFrame, periods: DataFrame | None = None) -> DataFrame:
@@ -57,16 +58,17 @@ def parse_results(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFra
     Adds ``results`` (the parsed array, NULL when unusable) and ``bad`` (the
     text is not a complete, non-empty JSON array).  ``from_json`` with an
     array schema would wrap a bare object into one element, so the text must
-    also open with '['.
+    also open with '['.  Only rows that ``from_json`` cannot read (cut-off
+    text, or an array of non-objects) get the array-length check, so a good
+    row is read once.
     """
     parsed = F.from_json("json_data", RESULTS)
     opens_array = F.coalesce(F.col("json_data").rlike(r"^\s*\["), F.lit(False))
-    with_parsed = stage.select(*keys, F.when(opens_array, parsed).alias("results"))
-    return with_parsed.select(
-        *keys,
-        F.coalesce(F.size("results") <= 0, F.lit(True)).alias("bad"),
-        "results",
-    )
+    with_parsed = stage.select(*keys, "json_data", F.when(opens_array, parsed).alias("results"))
+    bad = F.when(
+        F.col("results").isNull(), F.coalesce(json_array_size("json_data") <= 0, F.lit(True))
+    ).otherwise(F.size("results") == 0)
+    return with_parsed.select(*keys, bad.alias("bad"), "results")
 
 
 def stage_results(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFrame:
@@ -89,8 +91,9 @@ def stage_results(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFra
 def rejected_periods(stage: DataFrame) -> DataFrame:
     """Periods holding a used row whose JSON is not a complete non-empty array.
 
-    Uses the streaming array-length check only (no object building), so this
-    side scan is much cheaper than the parse of the main build.
+    Uses the streaming array-length check only (no object building).  Jobs
+    that write the build use :func:`rejected_from_marked` instead and read
+    the JSON once.
     """
     return (
         stage.where(F.coalesce(json_array_size("json_data") <= 0, F.lit(True)))
@@ -138,13 +141,24 @@ def build_fact(
     parsed = used if cities is None else used.join(cities.select("city_id").distinct(), "city_id", "left_semi")
     values = result_values(parsed)
     keys = ["month_id", "city_id", "category_id"]
-    grouped = values.where(F.col("category_id").isNotNull()).groupBy(*keys).agg(
-        *measure_averages()
-    )
+    marked = values.groupBy(*keys).agg(F.max("bad").alias("bad"), *measure_averages())
     rejected = rejected_periods(used)
+    return FactBuild(finish_fact(marked, rejected), rejected, marked)
+
+
+def rejected_from_marked(marked: DataFrame) -> DataFrame:
+    """Rejected periods from a stored :attr:`FactBuild.marked` (no JSON read)."""
+    return marked.where("bad").groupBy("month_id").agg(F.lit("bad_or_empty_json").alias("reason"))
+
+
+def finish_fact(marked: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Fact rows from the marked groups: drop groups of bad rows, groups
+    without a category or without any value, and every rejected period.
+    Rejected periods are bounded by the number of months, so they are
+    broadcast."""
     any_value = reduce(operator.or_, [F.col(m).isNotNull() for m in FACT_MEASURES])
-    fact = (
-        grouped.where(any_value)
+    return (
+        marked.where(~F.col("bad") & F.col("category_id").isNotNull() & any_value)
         .join(F.broadcast(rejected.select("month_id")), "month_id", "left_anti")
         .select(
             "month_id",
@@ -154,7 +168,6 @@ def build_fact(
             *FACT_MEASURES,
         )
     )
-    return FactBuild(fact, rejected)
 
 
 def fact_of(stage: DataFrame, periods: DataFrame | None = None, cities: DataFrame | None = None) -> DataFrame:

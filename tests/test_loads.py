@@ -124,3 +124,13 @@ def test_fact_of_whole_stage_equals_fact_of_each_period(spark, data_dir):
     periods = [r.month_id for r in stage.select("month_id").distinct().collect()][:3]
     for p in periods:
         assert rows_of(whole.where(F.col("month_id") == p)) == rows_of(fact_of(stage.where(F.col("month_id") == p)))
+
+
+def test_single_pass_rejection_equals_side_scan(spark, data_dir, small_dir):
+    from pricemart.operators.fact import build_fact, finish_fact, rejected_from_marked
+
+    for path in (data_dir, small_dir):
+        built = build_fact(read_table(spark, path, "raw_stage"))
+        found = rejected_from_marked(built.marked)
+        assert rows_of(found) == rows_of(built.rejected)
+        assert rows_of(finish_fact(built.marked, found)) == rows_of(built.fact)
