@@ -38,16 +38,18 @@ def rejection_reason(status: str = "http_status", body: str = "body"):
 def classify_landings(feeds: DataFrame) -> DataFrame:
     """Release landings without their bodies, plus ``reason`` and ``usable``.
 
-    The body is parsed once here, map-side; everything downstream works on
-    these narrow rows.
+    The body is checked once here, map-side; everything downstream works on
+    these narrow rows.  A landing store that already holds a ``reason``
+    column (computed when the landing arrived) is not read for bodies at all.
     """
+    reason = F.col("reason") if "reason" in feeds.columns else rejection_reason()
     return feeds.select(
         "feed_id",
         "month_id",
         "city_id",
         "http_status",
         "fetched_at",
-        rejection_reason().alias("reason"),
+        reason.alias("reason"),
     ).withColumn("usable", F.col("reason").isNull())
 
 
@@ -85,6 +87,11 @@ def current_landings(classified: DataFrame) -> DataFrame:
     )
 
 
+def with_reason(feeds: DataFrame) -> DataFrame:
+    """Landings with their rejection reason attached, for a landing store."""
+    return feeds.withColumn("reason", rejection_reason())
+
+
 def reject_landings(feeds: DataFrame) -> DataFrame:
     """One row per distinct unusable landing with the first reason that applies."""
     return (

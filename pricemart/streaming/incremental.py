@@ -13,16 +13,20 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricemart.operators.fact import build_fact, rejected_periods, used_stage
 from pricemart.operators.stage import current_stage_rows
 from pricemart.plans.warehouse import Warehouse
 from pricemart.schemas import RELEASE_FEEDS
-from pricemart.sources.feeds import classify_landings, current_landings, reject_landings
+from pricemart.sources.feeds import classify_landings, current_landings, with_reason
 from pricemart.streaming.runner import run_available
 
 log = logging.getLogger("pricemart")
 
+# Landed releases plus the rejection reason found when each one arrived.
+LANDING_STORE = T.StructType(RELEASE_FEEDS.fields + [T.StructField("reason", T.StringType())])
+
 
 class IncrementalLoad:
     def __init__(self, wh: Warehouse):
@@ -33,16 +37,20 @@ class IncrementalLoad:
         self.batch_log = wh.path("batch_log")
 
     def _store(self) -> DataFrame:
-        return self.spark.read.schema(RELEASE_FEEDS).parquet(self.landings)
+        return self.spark.read.schema(LANDING_STORE).parquet(self.landings)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy("month_id").parquet(self.landings)
-        reject_landings(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            self.quarantine
+        # Each landing's body is checked once, as it arrives; the store keeps
+        # the reason so later rebuilds pick current landings without it.
+        staged = with_reason(batch).persist()
+        staged.write.mode("append").partitionBy("month_id").parquet(self.landings)
+        rejects = staged.where(F.col("reason").isNotNull()).dropDuplicates(["feed_id"]).select(
+            "feed_id", "month_id", "city_id", "http_status", "fetched_at", "reason", F.lit(batch_id).alias("batch_id")
         )
+        rejects.write.mode("append").parquet(self.quarantine)
         touched = [
             r.month_id
-            for r in classify_landings(batch).where("usable").select("month_id").distinct().collect()
+            for r in staged.where(F.col("reason").isNull()).select("month_id").distinct().collect()
         ]
         stage_rows = fact_rows = 0
         if touched:
@@ -53,7 +61,8 @@ class IncrementalLoad:
             self.wh.replace_periods("fact", build_fact(stage).fact)
             stage_rows = stage.count()
             fact_rows = self.wh.read("fact").where(F.col("month_id").isin(touched)).count()
-        received = batch.select("feed_id").distinct().count()
+        received = staged.select("feed_id").distinct().count()
+        staged.unpersist()
         self.spark.createDataFrame(
             [(batch_id, received, len(touched), stage_rows, fact_rows)],
             "batch_id long, landings long, periods int, stage_rows long, fact_rows long",
