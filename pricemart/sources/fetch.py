@@ -95,15 +95,25 @@ def fetch_payloads(requests: DataFrame, transport: Transport, parallelism: int =
 
 def replay_landings(requests: DataFrame, feeds: DataFrame) -> DataFrame:
     """Answer requests from earlier landings instead of the network: the
-    latest landing of each requested URL, or status 404 when none exists."""
-    latest = feeds.groupBy("api_url").agg(
-        F.max_by(F.struct("http_status", "fetched_at", "body"), F.struct("fetched_at", "feed_id")).alias("l")
+    latest landing of each requested URL, or status 404 when none exists.
+
+    The latest landing is chosen on narrow columns; only the chosen bodies
+    are read back and shuffled, once, by feed id (which also drops copies).
+    """
+    latest = feeds.groupBy("api_url").agg(F.max(F.struct("fetched_at", "feed_id")).alias("l")).select(
+        "api_url", F.col("l.feed_id").alias("feed_id")
+    )
+    wanted = requests.join(latest, "api_url", "left")
+    bodies = (
+        feeds.join(wanted.select("feed_id").where(F.col("feed_id").isNotNull()).distinct(), "feed_id", "left_semi")
+        .select("feed_id", "http_status", "fetched_at", "body")
+        .dropDuplicates(["feed_id"])
     )
-    return requests.join(latest, "api_url", "left").select(
+    return wanted.join(bodies, "feed_id", "left").select(
         "month_id",
         "city_id",
         "api_url",
-        F.coalesce("l.http_status", F.lit(404)).alias("http_status"),
-        F.col("l.fetched_at").alias("fetched_at"),
-        F.col("l.body").alias("body"),
+        F.coalesce("http_status", F.lit(404)).alias("http_status"),
+        "fetched_at",
+        "body",
     )

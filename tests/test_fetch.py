@@ -24,3 +24,24 @@ def test_grid_and_fetch(spark):
     assert len(landed) == 8
     assert {(r.city_id, r.http_status) for r in landed} == {(3904, 200), (1701, 500)}
     assert all(r.fetched_at is not None for r in landed)
+
+
+def test_replay_answers_with_the_latest_landing(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from pricemart.sources.tables import read_table
+
+    feeds = read_table(spark, data_dir, "release_feeds")
+    areas = read_table(spark, data_dir, "areas")
+    grid = fetch.request_grid(spark, areas, 202001, 202701)
+    got = {(r.month_id, r.city_id): (r.http_status, r.fetched_at) for r in fetch.replay_landings(grid, feeds).collect()}
+    assert len(got) == grid.count()
+    latest = {}
+    for r in feeds.select("api_url", "feed_id", "http_status", "fetched_at").collect():
+        if r.api_url not in latest or (r.fetched_at, r.feed_id) > latest[r.api_url][0]:
+            latest[r.api_url] = ((r.fetched_at, r.feed_id), r.http_status)
+    for r in grid.collect():
+        if r.api_url in latest:
+            assert got[(r.month_id, r.city_id)] == (latest[r.api_url][1], latest[r.api_url][0][0])
+        else:
+            assert got[(r.month_id, r.city_id)] == (404, None)
