@@ -18,7 +18,7 @@ from pricemart.functions.dates import period_range
 from pricemart.operators import analytics, checks, diagnostics, dimensions, series
 from pricemart.operators.fact import build_fact as build_fact_rows
 from pricemart.operators.fact import fact_of, finish_fact, rejected_from_marked
-from pricemart.operators.stage import STAGE_KEY, current_stage_rows, restage
+from pricemart.operators.stage import STAGE_KEY, current_stage_rows
 from pricemart.plans import loads
 from pricemart.plans.warehouse import Warehouse
 from pricemart.plans.workdir import run_dir
@@ -181,17 +181,23 @@ def stage_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     new = current_stage_rows(t.release_feeds)
     received = t.release_feeds.select("feed_id").distinct().count()
     wh.replace_periods("raw_stage", new.rows, clustered=True)
-    log.info("stage_raw: %s landings received, %s rows written", received, wh.read("raw_stage").join(F.broadcast(new.periods), "month_id", "left_semi").count())
+    written = wh.read("raw_stage").join(F.broadcast(new.periods), "month_id", "left_semi").count()
+    log.info("stage_raw: %s landings received, %s rows written", received, written)
     return wh.read("raw_stage").dropDuplicates(STAGE_KEY)
 
 
 def fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cell-by-cell difference between the stored stage's fact and a reload's."""
+    """Cell-by-cell difference between the stored stage's fact and a reload's.
+
+    Only reloaded periods can differ.  Their new stage is exactly the current
+    landings' rows, used before clustering: copies of a landing do not change
+    the fact's averages, so the JSON is not shuffled.
+    """
     t = Inputs(spark, data_dir)
     new = current_stage_rows(t.release_feeds, F.lit(None))
     loaded = F.broadcast(new.periods)
     old_fact = fact_of(t.raw_stage.join(loaded, "month_id", "left_semi"))
-    new_fact = fact_of(restage(t.raw_stage, t.release_feeds, F.lit(None)).join(loaded, "month_id", "left_semi"))
+    new_fact = fact_of(new.unclustered)
     keys = ["month_id", "city_id", "category_id"]
     o = old_fact.select(*keys, *[F.col(m).alias(f"o_{m}") for m in FACT_MEASURES], F.lit(True).alias("in_old"))
     n = new_fact.select(*keys, *[F.col(m).alias(f"n_{m}") for m in FACT_MEASURES], F.lit(True).alias("in_new"))

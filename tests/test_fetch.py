@@ -27,8 +27,6 @@ def test_grid_and_fetch(spark):
 
 
 def test_replay_answers_with_the_latest_landing(spark, data_dir):
-    from pyspark.sql import functions as F
-
     from pricemart.sources.tables import read_table
 
     feeds = read_table(spark, data_dir, "release_feeds")
