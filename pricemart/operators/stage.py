@@ -19,10 +19,10 @@ STAGE_KEY = list(TABLE_KEYS["raw_stage"])
 
 
 class Restage(NamedTuple):
-    rows: DataFrame  # new stage rows of the loaded periods, clustered, one per key
+    rows: DataFrame  # new stage rows of the loaded periods, one copy of each landing, clustered
     periods: DataFrame  # month_id of every loaded period
     current: DataFrame  # the current landing of each (month_id, city_id)
-    unclustered: DataFrame  # the same rows before clustering (copies not yet collapsed)
+    unclustered: DataFrame  # the same rows with no shuffle (copies of a landing repeat them)
 
 
 def default_load_time(feeds: DataFrame) -> Column:
@@ -43,37 +43,43 @@ def current_stage_rows(
 
     Only the narrow landing columns take part in choosing the current
     landing; bodies are joined back by ``feed_id`` once the choice is made.
-    Copies of a landing (same feed_id) collapse to one row per key.  The rows
-    come out clustered by (month_id, city_id), ready for a partitioned write.  Without
-    a ``load_time`` the rows are stamped with the latest fetch time of
-    ``stamp_from`` (default: ``feeds``).
+    Copies of a landing (same feed_id) collapse before the bodies are
+    exploded: the dedupe aggregates map-side first, so even a landing
+    delivered a huge number of times ships one copy per task, and its
+    shuffle on (month_id, city_id, feed_id) leaves each landing's rows in one
+    task, ready for a partitioned write.  Without a ``load_time`` the rows
+    are stamped with the latest fetch time of ``stamp_from`` (default:
+    ``feeds``).
     """
     if current is None:
         current = current_landings(classify_landings(feeds))
     chosen = feeds.join(current.select("feed_id"), "feed_id", "left_semi")
     if load_time is None:
         source = feeds if stamp_from is None else stamp_from
-        stamp = source.agg(default_load_time(source).alias("load_time"))
+        stamp = F.broadcast(source.agg(default_load_time(source).alias("load_time")))
         load_col = F.col("load_time")
-        variables = response_variables(chosen, validated=True).crossJoin(F.broadcast(stamp))
     else:
+        stamp = None
         load_col = load_time
-        variables = response_variables(chosen, validated=True)
-    unclustered = variables.select(
-        "month_id",
-        "city_id",
-        "aggregate_id",
-        "aggregate_name",
-        "json_data",
-        "api_url",
-        load_col.cast("timestamp_ntz").alias("created_at"),
-        load_col.cast("timestamp_ntz").alias("updated_at"),
-    )
-    # One shuffle clusters the rows for the period-partitioned write and
-    # collapses copies of a landing within each partition.
-    rows = unclustered.repartition("month_id", "city_id").dropDuplicates(STAGE_KEY)
+
+    def stage_rows(landings: DataFrame) -> DataFrame:
+        variables = response_variables(landings, validated=True)
+        if stamp is not None:
+            variables = variables.crossJoin(stamp)
+        return variables.select(
+            "month_id",
+            "city_id",
+            "aggregate_id",
+            "aggregate_name",
+            "json_data",
+            "api_url",
+            load_col.cast("timestamp_ntz").alias("created_at"),
+            load_col.cast("timestamp_ntz").alias("updated_at"),
+        )
+
+    one_copy = chosen.dropDuplicates(["month_id", "city_id", "feed_id"])
     periods = current.select("month_id").distinct()
-    return Restage(rows, periods, current, unclustered)
+    return Restage(stage_rows(one_copy), periods, current, stage_rows(chosen))
 
 
 def restage(stage: DataFrame, feeds: DataFrame, load_time: Column | None = None) -> DataFrame:

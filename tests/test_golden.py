@@ -237,3 +237,15 @@ def test_marks_and_bands_of_forty_points(spark):
 def test_percent_labels(spark, value, label):
     df = spark.createDataFrame([(Decimal(str(value)),)], "v decimal(18,6)")
     assert df.select(percent_label("v")).first()[0] == label
+
+
+def test_many_copies_of_one_landing_collapse_before_the_shuffle(spark):
+    hot = [feed(1, 202012, 3501, RESPONSE)] * 500  # one landing re-delivered 500 times
+    other = [feed(2, 202011, 3502, RESPONSE)]
+    feeds = spark.createDataFrame(hot + other, RELEASE_FEEDS).repartition(8)
+    rows = current_stage_rows(feeds, F.lit(dt.datetime(2021, 2, 1))).rows
+    keys = [(r.month_id, r.city_id, r.aggregate_id) for r in rows.collect()]
+    assert len(keys) == len(set(keys)) == 8
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange hashpartitioning(month_id")
+    assert "partial_first(body" in plan[exchange:]
