@@ -74,6 +74,25 @@ def days_in_year(year: str | Column) -> Column:
     )
 
 
+def period_list(first: int, last: int) -> Column:
+    """Array of the YYYYMM periods from ``first`` to ``last`` inclusive."""
+    months = F.sequence(
+        period_date(F.lit(first)), period_date(F.lit(last)), F.expr("INTERVAL 1 MONTH")
+    )
+    return F.transform(months, lambda d: period_of(d))
+
+
+def wall_time_of_micros(micros: int) -> Column:
+    """A UTC wall time (timestamp_ntz) literal from epoch microseconds."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.lit(int(micros)), epoch)
+
+
+def latest_micros(df: DataFrame, column: str) -> int | None:
+    """Epoch microseconds of the latest instant in ``column`` (one small aggregate)."""
+    return df.agg(F.max(F.unix_micros(column))).first()[0]
+
+
 def period_range(spark: SparkSession, first: int, last: int) -> DataFrame:
     """One row per YYYYMM period from ``first`` to ``last`` inclusive (column month_id)."""
     months = F.sequence(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.functions.dates import days_after_period, days_in_year, period_range, utc_day
+from pricemart.functions.dates import MICROS_PER_DAY, days_after_period, days_in_year, latest_micros, period_list, utc_day
 from pricemart.functions.json import canonical_json, json_array_size
 from pricemart.operators.fact import result_values, stage_results
 from pricemart.operators.stage import STAGE_KEY, current_stage_rows
@@ -74,11 +74,10 @@ def unknown_landing_areas(feeds: DataFrame, areas: DataFrame) -> DataFrame:
 def missing_requests(spark: SparkSession, feeds: DataFrame, areas: DataFrame, first: int, last: int) -> DataFrame:
     """Grid pairs (stored area x period of the range) that lack a usable landing.
 
-    The period side is bounded by the range length, so the grid is a
-    broadcast cross join over the distinct stored areas.
+    Each distinct stored area generates its own periods, so the grid needs
+    no join.
     """
-    periods = period_range(spark, first, last)
-    grid = areas.select("city_id").distinct().crossJoin(F.broadcast(periods))
+    grid = areas.select("city_id").distinct().select(F.explode(period_list(first, last)).alias("month_id"), "city_id")
     per_pair = (
         classify_landings(feeds)
         .groupBy("month_id", "city_id")
@@ -323,16 +322,13 @@ def retired_areas(areas: DataFrame, area_feeds: DataFrame, window_days: int = 36
     """Stored areas that no used area list of the last ``window_days`` mentions."""
     entries = read_areas(area_feeds).where(F.col("id_text").isNotNull())
     entries = entries.withColumn("listed_id", F.col("id_text").try_cast("bigint"))
-    latest = area_feeds.where((F.col("http_status") == 200) & (json_array_size("body").isNotNull())).agg(
-        F.max("fetched_at").alias("n_at")
-    )
+    used = area_feeds.where((F.col("http_status") == 200) & (json_array_size("body").isNotNull()))
+    newest = latest_micros(used, "fetched_at")
     per_area = entries.groupBy("listed_id").agg(F.max("fetched_at").alias("last_listed"))
-    joined = (
-        areas.select("city_id", "city_name")
-        .join(per_area, areas.city_id == per_area.listed_id, "left")
-        .crossJoin(F.broadcast(latest))
-    )
-    cutoff = F.col("n_at") - F.expr(f"INTERVAL {int(window_days)} DAYS")
-    return joined.where(F.col("last_listed").isNull() | (F.col("last_listed") < cutoff)).select(
-        "city_id", "city_name", "last_listed"
-    )
+    joined = areas.select("city_id", "city_name").join(per_area, areas.city_id == per_area.listed_id, "left")
+    if newest is None:
+        recent = F.lit(False)
+    else:
+        cutoff = newest - int(window_days) * MICROS_PER_DAY
+        recent = F.coalesce(F.unix_micros("last_listed") >= F.lit(cutoff), F.lit(False))
+    return joined.where(~recent).select("city_id", "city_name", "last_listed")

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.functions.dates import latest_micros, wall_time_of_micros
 from pricemart.schemas import RAW_STAGE, TABLE_KEYS
 from pricemart.sources.feeds import classify_landings, current_landings, response_variables
 
@@ -26,11 +27,10 @@ class Restage(NamedTuple):
 
 
 def default_load_time(feeds: DataFrame) -> Column:
-    """The latest fetch time among the landings as UTC wall time: a
-    deterministic stamp for a load that is given none."""
-    from pricemart.functions.dates import utc_wall_time
-
-    return utc_wall_time(F.max("fetched_at"))
+    """The latest fetch time among the landings as a UTC wall-time literal:
+    a deterministic stamp for a load that is given none (one small aggregate)."""
+    micros = latest_micros(feeds, "fetched_at")
+    return F.lit(None).cast("timestamp_ntz") if micros is None else wall_time_of_micros(micros)
 
 
 def current_stage_rows(
@@ -55,17 +55,12 @@ def current_stage_rows(
         current = current_landings(classify_landings(feeds))
     chosen = feeds.join(current.select("feed_id"), "feed_id", "left_semi")
     if load_time is None:
-        source = feeds if stamp_from is None else stamp_from
-        stamp = F.broadcast(source.agg(default_load_time(source).alias("load_time")))
-        load_col = F.col("load_time")
+        load_col = default_load_time(feeds if stamp_from is None else stamp_from)
     else:
-        stamp = None
         load_col = load_time
 
     def stage_rows(landings: DataFrame) -> DataFrame:
         variables = response_variables(landings, validated=True)
-        if stamp is not None:
-            variables = variables.crossJoin(stamp)
         return variables.select(
             "month_id",
             "city_id",

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.functions.dates import period_range
+from pricemart.functions.dates import period_list
 from pricemart.schemas import RELEASE_URL_TEMPLATE
 
 FETCH_SCHEMA = (
@@ -39,11 +39,12 @@ def request_grid(
 ) -> DataFrame:
     """One request per distinct stored area and period of the range.
 
-    Retired areas are still requested.  The period side is bounded by the
-    range, so it is broadcast to every area partition.
+    Retired areas are still requested.  Each area row generates its own
+    periods, so the grid needs no join.
     """
-    periods = F.broadcast(period_range(spark, first, last))
-    grid = areas.select("city_id").distinct().crossJoin(periods)
+    grid = areas.select("city_id").distinct().select(
+        F.explode(period_list(first, last)).alias("month_id"), "city_id"
+    )
     return grid.select("month_id", "city_id", request_url(template, "month_id", "city_id").alias("api_url"))
 
 
