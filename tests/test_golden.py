@@ -83,6 +83,7 @@ def test_bad_json_rejects_the_whole_period(spark):
     feeds = spark.createDataFrame([good, other], RELEASE_FEEDS)
     stage = current_stage_rows(feeds, F.lit(dt.datetime(2021, 2, 1))).rows
     t = dt.datetime(2021, 2, 1)
+    # Made-up broken rows for the test: cut-off JSON and an object instead of an array.
     broken = spark.createDataFrame(
         [(202012, 9999, 63, "monthly", '[{"classificacoes": [', "u", t, t),
          (202012, 9998, 66, "weight", '{"not": "an array"}', "u", t, t)],
@@ -108,6 +109,7 @@ def test_empty_results_reject_and_unknown_variable_is_ignored(spark):
 
 def test_current_landing_and_reject_reasons(spark):
     t0 = dt.datetime(2021, 1, 10, tzinfo=UTC)
+    # Made-up landings for the test, including error pages and a cut-off body.
     rows = [
         feed(1, 202012, 3501, RESPONSE, at=t0),
         feed(2, 202012, 3501, RESPONSE, at=t0 + dt.timedelta(days=3)),
