@@ -50,7 +50,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_pe
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-JSON_TABLES = ("release_feeds", "raw_stage", "area_feeds", "metadata_feeds")
+# Tables whose rows carry large JSON documents (one list per fetch in the
+# dimension feeds is too few rows to be worth spreading).
+JSON_TABLES = ("release_feeds", "raw_stage")
 
 
 def spread(df: DataFrame) -> DataFrame:
