@@ -236,8 +236,13 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     candidate = finish_fact(marked, rejected)
     violations = checks.violations(candidate, t.areas, t.category_dim, t.calendar_days)
     n_bad = violations.count()
-    if n_bad:
-        log.warning("fact checks found %s violations; the fact is written as built", n_bad)
+    n_long = checks.check_lengths({"raw_stage": t.raw_stage}).count()
+    if n_bad or n_long:
+        log.warning(
+            "fact checks found %s key violations and %s over-long stage texts; the fact is written as built",
+            n_bad,
+            n_long,
+        )
     wh.replace_periods("fact", candidate)
     return wh.read("fact")
 
