@@ -308,6 +308,11 @@ def top_categories_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_categories_month(t.fact, t.category_dim)
 
 
+def contribution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return analytics.contribution_ranking(t.fact, t.category_dim)
+
+
 def category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_spread(Inputs(spark, data_dir).fact)
 

@@ -68,6 +68,31 @@ def contributions(fact: DataFrame) -> DataFrame:
     )
 
 
+def contribution_ranking(fact: DataFrame, categories: DataFrame, level: int = 1, k: int = 5) -> DataFrame:
+    """The categories of one level contributing most to each area's change
+    over the month: contribution = weight x change / 100 (rounded half up to
+    six places), top k per area and month (ties by category_id), with each
+    one's share of the level's total contribution (NULL when that is zero)."""
+    c = F.round(F.col("month_weight") * F.col("month_variation") / F.lit(100), 6).cast(MEASURE_TYPE)
+    rows = (
+        fact.join(categories.select("category_id", "level"), "category_id")
+        .where((F.col("level") == level) & F.col("month_weight").isNotNull() & F.col("month_variation").isNotNull())
+        .select("month_id", "city_id", "category_id", c.alias("contribution"))
+    )
+    group = Window.partitionBy("month_id", "city_id")
+    order = group.orderBy(F.col("contribution").desc(), F.col("category_id").asc())
+    total = F.sum(F.col("contribution").cast("double")).over(group)
+    ranked = rows.select(
+        "month_id",
+        "city_id",
+        "category_id",
+        "contribution",
+        F.when(total != 0, F.col("contribution").cast("double") / total).alias("share"),
+        F.row_number().over(order).alias("rank"),
+    )
+    return ranked.where(F.col("rank") <= k)
+
+
 def _compound_check(rows: DataFrame, published: str, w: Window, needed) -> DataFrame:
     recomputed = (F.product(_factor()).over(w) - F.lit(1.0)) * 100.0
     checked = rows.select(
