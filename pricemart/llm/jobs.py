@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import bpe, exact_dedup, sharding
+from pricemart.llm import bpe, decontaminate, exact_dedup, language_id, sharding
 from pricemart.plans.workdir import run_dir
 
 
@@ -52,3 +52,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "virtual_slot",
         "map_version",
     )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    return decontaminate.find_test_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from a model that never saw a quarter of them."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2).alias("held_out")
+    )
+    model = language_id.train(docs.where("not held_out"))
+    return language_id.predict(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
