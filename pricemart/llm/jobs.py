@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import bpe, decontaminate, exact_dedup, language_id, sharding
+from pricemart.llm import bpe, decontaminate, exact_dedup, language_id, near_dedup, sharding
 from pricemart.plans.workdir import run_dir
 
 
@@ -66,3 +66,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     model = language_id.train(docs.where("not held_out"))
     return language_id.predict(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and how many other texts it is linked to."""
+    return near_dedup.near_duplicate_classes(_table(spark, data_dir, "documents"), run_dir(spark, "near-duplicates"))
