@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
-A text is split by a pattern and every piece is encoded on its own.  One pass
-of an Aho-Corasick automaton finds all vocabulary entries in a piece (bytes are
-mapped to Latin-1 characters for it).  The encoder then walks the piece with the
-longest entry first and steps back when two neighbours could not both have
-survived the merges.  Every prefix has exactly one valid encoding, so no
+A text is split by a pattern and every piece is encoded on its own.  An
+Aho-Corasick automaton finds the longest vocabulary entry at a position (bytes
+are mapped to Latin-1 characters for it).  The encoder walks the piece from
+longest entry to longest entry and steps back, to a shorter one, when two
+neighbours could not both have survived the merges.  Every prefix has exactly one valid encoding, so no
 position is tried twice and the time is linear in the piece's length.  Whether
 two entries may stand side by side is remembered per pair.
 """
@@ -12,11 +12,12 @@ two entries may stand side by side is remembered per pair.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -42,6 +43,10 @@ class _Memo(dict):
         return value
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class BytePairCodec:
     """Encodes and decodes with the ranks of a ``.tiktoken`` file's content."""
 
@@ -52,13 +57,26 @@ class BytePairCodec:
         self._split = regex.compile(pattern).findall
         self._automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self._automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+            self._automaton.add_word(token.decode("latin-1"), rank)
         self._automaton.make_automaton()
+        self._longest = max(map(len, self.ranks), default=1)
+        self._shorter = {rank: self._next_prefix(token) for token, rank in self.ranks.items()}
+        self._words = _Memo(self._encode_word)
         self._pieces = _Memo(self._encode_piece)
         self._neighbours = _Memo(self._may_follow)
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
+        return np.frombuffer(self.packed(text), np.int32).tolist()
+
+    def packed(self, text: str) -> bytes:
+        """The token ids as 32-bit integers."""
+        if "  " in text or "\0" in text:
+            return self._encode_word(text)
+        # A space after another character always begins a piece, so the text can be looked up word by word.
+        return b"".join(map(self._words.__getitem__, text.replace(" ", "\0 ").split("\0")))
+
+    def _encode_word(self, word: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, self._split(word)))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
@@ -66,41 +84,51 @@ class BytePairCodec:
     def merged(self, data: bytes) -> list[bytes]:
         """Plain BPE: joins the lowest-ranked neighbours, leftmost first, until none can be joined."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            joined = [(self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, i = min(joined)
-            if rank == len(self.ranks):
-                break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        none = len(self.ranks)
+        joined = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while joined and (rank := min(joined)) < none:
+            i = joined.index(rank)
+            parts[i] += parts.pop(i + 1)
+            del joined[i]
+            if i < len(joined):
+                joined[i] = self.ranks.get(parts[i] + parts[i + 1], none)
+            if i:
+                joined[i - 1] = self.ranks.get(parts[i - 1] + parts[i], none)
         return parts
 
     def _may_follow(self, pair: tuple[int, int]) -> bool:
         a, b = self.token_bytes[pair[0]], self.token_bytes[pair[1]]
         return self.merged(a + b) == [a, b]
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+    def _next_prefix(self, token: bytes) -> int | None:
+        """The longest entry that is a shorter prefix of this one."""
+        return next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
+
+    def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8")
         if data in self.ranks:
-            return (self.ranks[data],)
-        found: list[list[tuple[int, int]]] = [[] for _ in data]
-        for last, (rank, size) in self._automaton.iter(data.decode("latin-1")):
-            found[last + 1 - size].append((rank, size))  # by growing length
-        path: list[tuple[int, int]] = []
+            return _packed([self.ranks[data]])
+        text, size = data.decode("latin-1"), len(data)
+        matches, longest = self._automaton.iter_long, self._longest
+        token_bytes, shorter, neighbours = self.token_bytes, self._shorter, self._neighbours
+        path: list[int] = []
         dead = set()
         at = 0
-        while at < len(data):
-            while found[at]:
-                token = found[at].pop()
-                if at + token[1] not in dead and (not path or self._neighbours[path[-1][0], token[0]]):
+        while at < size:
+            token = next(matches(text[at : at + longest]))[1]
+            while True:
+                if token is None:  # nothing fits here: give the previous entry up
+                    if not path:
+                        raise ValueError("the vocabulary lacks single bytes of this text")
+                    dead.add(at)
+                    token = path.pop()
+                    at -= len(token_bytes[token])
+                elif at + len(token_bytes[token]) not in dead and (not path or neighbours[path[-1], token]):
                     path.append(token)
-                    at += token[1]
+                    at += len(token_bytes[token])
                     break
-            else:
-                if not path:
-                    raise ValueError("the vocabulary lacks single bytes of this text")
-                dead.add(at)
-                at -= path.pop()[1]
-        return tuple(rank for rank, _ in path)
+                token = shorter[token]
+        return _packed(path)
 
 
 @lru_cache(maxsize=2)
@@ -135,10 +163,10 @@ def encode_documents(docs: DataFrame, rank_lines: bytes, text_column: str = "tex
             texts = batch.column(batch.num_columns - 1)
             start, ids, at = 0, [], [0]
             for i, text in enumerate(texts):
-                ids.extend(codec.encode(text.as_py() or ""))
-                at.append(len(ids))
-                if len(ids) >= _BATCH or i + 1 == len(texts):
-                    tokens = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
+                ids.append(codec.packed(text.as_py() or ""))
+                at.append(at[-1] + len(ids[-1]) // 4)
+                if at[-1] >= _BATCH or i + 1 == len(texts):
+                    tokens = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                     part = batch.slice(start, i + 1 - start)
                     yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokens], names=schema.names)
                     start, ids, at = i + 1, [], [0]
@@ -158,7 +186,7 @@ def decode_documents(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
         for batch in batches:
             texts, start, size = [], 0, 0
             for i, ids in enumerate(batch.column(at)):
-                texts.append(codec.decode((ids.values.to_pylist() if ids.is_valid else None) or []))
+                texts.append(codec.decode(ids.values.to_numpy().tolist() if ids.is_valid else []))
                 size += len(texts[-1])
                 if size >= 8 * _BATCH or i + 1 == len(batch):
                     part = batch.slice(start, i + 1 - start)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import bpe, decontaminate, exact_dedup, language_id, near_dedup, sharding
+from pricemart.llm import bpe, decontaminate, exact_dedup, language_id, near_dedup, privacy, sharding, warc
 from pricemart.plans.workdir import run_dir
 
 
@@ -71,3 +71,31 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document and how many other texts it is linked to."""
     return near_dedup.near_duplicate_classes(_table(spark, data_dir, "documents"), run_dir(spark, "near-duplicates"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and revealing terms in every document, counted and digested."""
+    found = privacy.find_disclosures(_table(spark, data_dir, "documents"), run_dir(spark, "personal-data"))
+    kinds = F.array(*[F.lit(k) for k in privacy.KINDS])
+    known = F.filter("spans", lambda s: s.kind < privacy.KINDS.index("term"))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s.kind + 1), s.start.cast("string"), s.end.cast("string"))), ","
+    )
+    counts = [
+        F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(privacy.KINDS[:-1])
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives every page, each distinct payload once, and describes the records read back."""
+    records = warc.archive_pages(_table(spark, data_dir, "pages"), run_dir(spark, "archives"))
+    digest = F.when(F.col("record_type") == "response", warc.base32_sha1(F.col("payload")))
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(digest, F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )

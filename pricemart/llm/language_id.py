@@ -198,3 +198,10 @@ def predict(docs: DataFrame, model: LanguageModel | None, text_column: str = "te
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=schema.names)
 
     return rows.mapInArrow(predicted, schema)
+
+
+def drop_rejected(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The documents whose language the model recognises, all columns unchanged."""
+    columns = [F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns)]
+    judged = predict(docs.select(*columns, docs["text"].alias("text")), model).where("not rejected")
+    return judged.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)])

@@ -9,8 +9,9 @@ are compared exactly.
 No bucket is compared pair by pair.  Documents with equal shingles are one
 member.  Each member is compared with its bucket's hub, the member whose buckets
 are largest altogether: among edited copies, that is the text they came from.
-Members unlike their hub are compared with the next four hubs, then sixteen and
-so on, until none is left.
+Members unlike their hub meet again under a new hub in finer buckets, which
+agree in one more band each time, so the comparisons stay in proportion to the
+members even where thousands of texts are almost but not quite alike.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.llm.components import connected_components
@@ -171,7 +172,7 @@ def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 def near_duplicate_links(docs: DataFrame, members: DataFrame, weights: np.ndarray, root: str, threshold: float) -> DataFrame:
     """Links between ``members`` (``doc_id``, ``bands``) whose texts are alike: ``a``, ``b``, ``similarity``."""
     spark = docs.sparkSession
-    buckets = members.select("doc_id", F.posexplode("bands").alias("band", "value"))
+    buckets = members.select("doc_id", "bands", F.posexplode("bands").alias("band", "value"))
     sizes = buckets.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
     shared = buckets.join(sizes, ["band", "value"])
     central = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
@@ -179,25 +180,22 @@ def near_duplicate_links(docs: DataFrame, members: DataFrame, weights: np.ndarra
     texts = docs.select("doc_id", "text")
     id_type = members.schema["doc_id"].dataType.simpleString()
     links = spark.createDataFrame([], f"a {id_type}, b {id_type}, similarity double")
-    step, hubs_each = 0, 1
-    central_first = Window.partitionBy("band", "value").orderBy(F.desc("weight"), F.desc("doc_id"))
-    while not left.isEmpty():
-        hubs = left.withColumn("place", F.row_number().over(central_first)).where(F.col("place") <= hubs_each)
-        hubs = hubs.select("band", "value", F.col("doc_id").alias("hub"), F.col("weight").alias("hub_weight"))
-        met = left.join(hubs, ["band", "value"]).where("struct(weight, doc_id) < struct(hub_weight, hub)")
-        pairs = met.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    for step in range(BANDS):
+        hubs = left.groupBy("band", "value").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("hub"), F.count("*").alias("size"))
+        met = left.join(hubs.where("size > 1").drop("size"), ["band", "value"]).where("doc_id <> hub")
+        pairs = _written(spark, met.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), f"{root}/pairs-{step}")
+        if pairs.isEmpty():
+            break
         with_texts = (
             pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         )
         near = _written(spark, _similarities(with_texts, weights, threshold), f"{root}/links-{step}")
         links = links.unionAll(near)
-        bucket = ["band", "value", "doc_id"]
-        done = hubs.select("band", "value", F.col("hub").alias("doc_id")).unionAll(
-            met.join(near, (met["doc_id"] == near["a"]) & (met["hub"] == near["b"]), "left_semi").select(bucket)
-        )
-        step, hubs_each = step + 1, hubs_each * 4
-        left = _written(spark, left.join(done, bucket, "left_anti"), f"{root}/buckets-{step}")
+        unlike = met.join(near, (met["doc_id"] == near["a"]) & (met["hub"] == near["b"]), "left_anti")
+        another = F.element_at("bands", F.pmod(F.col("band") + F.lit(step + 1), F.lit(BANDS)) + 1)
+        finer = unlike.select("doc_id", "bands", "band", F.xxhash64("value", another).alias("value"), "weight")
+        left = _written(spark, finer, f"{root}/buckets-{step + 1}")
     return links.distinct()
 
 
