@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import bpe, decontaminate, exact_dedup, language_id, near_dedup, privacy, sharding, warc
+from pricemart.llm import bpe, decontaminate, exact_dedup, katz, language_id, near_dedup, privacy, sharding, warc
 from pricemart.plans.workdir import run_dir
 
 
@@ -99,3 +99,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a model of nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0).alias("held_out")
+    )
+    scores = katz.score_documents(docs, run_dir(spark, "language-model"))
+    return scores.join(docs.select("doc_id", "held_out"), "doc_id").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

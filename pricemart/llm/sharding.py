@@ -34,7 +34,8 @@ def place_slots(loads: dict[int, int], shards: int, previous: list[int] | None =
     placed = list(previous) if previous else [-1] * SLOTS
     totals = [0] * shards
     loose = []
-    for slot in sorted(range(SLOTS), key=lambda s: (-loads.get(s, 0), s)):
+    by_load = sorted(range(SLOTS), key=lambda s: (loads.get(s, 0), s))
+    for slot in by_load:  # light slots stay first, so that few heavy ones have to move
         shard, load = placed[slot], loads.get(slot, 0)
         if 0 <= shard < shards and totals[shard] + load <= mean * (1 + slack):
             totals[shard] += load
@@ -42,7 +43,7 @@ def place_slots(loads: dict[int, int], shards: int, previous: list[int] | None =
             loose.append(slot)
     lightest = [(total, shard) for shard, total in enumerate(totals)]
     heapq.heapify(lightest)
-    for slot in loose:
+    for slot in reversed(loose):
         total, shard = heapq.heappop(lightest)
         placed[slot] = shard
         heapq.heappush(lightest, (total + loads.get(slot, 0), shard))

@@ -7,14 +7,14 @@ out for a whole column at once instead of word by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-#: Longer runs count as several words, which bounds the tables below.
+#: Longer words are hashed in pieces, which bounds the tables below.
 LONGEST_WORD = 1 << 14
 _SEGMENT = 1 << 17
 #: Text bytes handled at once; a longer single text is handled alone.
@@ -54,12 +54,17 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of all texts in order, and the offsets of each text's words; null is empty."""
-    data, at = _buffer(pc.utf8_lower(pc.fill_null(texts, "")))
+def word_hashes(
+    texts: pa.Array, word_byte: np.ndarray = _WORD_BYTE, lowered: Callable[[pa.Array], pa.Array] = pc.utf8_lower
+) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts in order, and the offsets of each text's words; null is empty.
+
+    ``word_byte`` tells for each byte whether it belongs to a word.
+    """
+    data, at = _buffer(lowered(pc.fill_null(texts, "")))
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(at), np.int64)
-    inside = _WORD_BYTE[data]
+    inside = word_byte[data]
     edge = np.empty(len(data) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[0] = edge[-1] = True
@@ -67,6 +72,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cuts = np.flatnonzero(edge)
     words = inside[cuts[:-1]]
     start, end = cuts[:-1][words], cuts[1:][words]
+    whole, first = start, None
     if len(start) and (end - start).max() > LONGEST_WORD:
         pieces = -(-(end - start) // LONGEST_WORD)
         first = np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -83,7 +89,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         s, e = start[k:stop] - low, end[k:stop] - low
         out[k:stop] = (sums[e] - sums[s]) * _INVERSE_POW[s]
         k = stop
-    return mixed(out), np.searchsorted(start, at)
+    if first is not None:  # one hash from the pieces of each word
+        begin = np.unique(first)
+        out = np.add.reduceat(np.where(np.arange(len(out)) == first, out, mixed(out) * _POW[np.arange(len(out)) - first]), begin)
+    return mixed(out), np.searchsorted(whole, at)
 
 
 def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
