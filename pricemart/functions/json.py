@@ -18,17 +18,15 @@ def json_array_size(text: str | Column) -> Column:
     ``from_json`` with an array schema wraps a bare object into a one-element
     array, so it cannot tell arrays from objects; this can.
     """
-    return F.json_array_length(_col(text))
+    c = _col(text)
+    # The parser stops at the array's end, so text after it is looked for separately.
+    return F.when(F.endswith(F.rtrim(c, F.lit(" \t\r\n")), F.lit("]")), F.json_array_length(c))
 
 
 def is_json_array(text: str | Column) -> Column:
     return json_array_size(text).isNotNull()
 
 
-def is_nonempty_json_array(text: str | Column) -> Column:
-    return F.coalesce(json_array_size(text) > 0, F.lit(False))
-
-
 def is_json_object(text: str | Column) -> Column:
     """True when the text is one complete JSON object."""
     return F.json_object_keys(_col(text)).isNotNull()
@@ -58,9 +56,10 @@ def lenient_number(text: str | Column) -> Column:
     return _col(text).try_cast(VALUE_TYPE)
 
 
-def is_integer_text(text: str | Column) -> Column:
-    """Decimal digits with an optional sign; surrounding white space is allowed."""
-    return F.coalesce(_col(text).rlike(r"^\s*[+-]?[0-9]+\s*$"), F.lit(False))
+def is_integer_text(text: str | Column, type_name: str = "bigint") -> Column:
+    """Decimal digits with an optional sign that fit the type; surrounding white space is allowed."""
+    c = _col(text)
+    return F.coalesce(c.rlike(r"^\s*[+-]?[0-9]+\s*$") & c.try_cast(type_name).isNotNull(), F.lit(False))
 
 
 def integer_or_null(text: str | Column, type_name: str = "bigint") -> Column:

@@ -156,12 +156,12 @@ def revision_cells(feeds: DataFrame) -> DataFrame:
 def stage_inventory(stage: DataFrame) -> DataFrame:
     """Per period: areas, variables, distinct rows and load times."""
     rows = stage.select(
-        "month_id", "city_id", "aggregate_id", "created_at", F.xxhash64(*stage.columns).alias("row_hash")
+        "month_id", "city_id", "aggregate_id", "created_at"
     )
     return rows.groupBy("month_id").agg(
         F.count_distinct("city_id").alias("areas"),
         F.count_distinct("aggregate_id").alias("variables"),
-        F.count_distinct("row_hash", "city_id", "aggregate_id").alias("stage_rows"),
+        F.count_distinct("city_id", "aggregate_id").alias("stage_rows"),
         F.min("created_at").alias("first_loaded"),
         F.max("created_at").alias("last_loaded"),
     )
@@ -198,7 +198,7 @@ def stage_shape_errors(stage: DataFrame) -> DataFrame:
     reason = (
         F.when(size.isNull(), F.lit("bad_json"))
         .when(size == 0, F.lit("empty"))
-        .when(no_category, F.lit("no_category"))
+        .when(F.coalesce(no_category, F.lit(True)), F.lit("no_category"))
         .when(no_value, F.lit("no_value"))
     )
     return used.select("month_id", "city_id", "aggregate_id", reason.alias("reason")).where(
@@ -254,8 +254,9 @@ def duplicate_results(stage: DataFrame) -> DataFrame:
 def json_digest(text: str):
     """SHA-256 of the canonical JSON text: equal for equal JSON values.
 
-    Comparing digests keeps the JSON itself out of the shuffles of a join."""
-    return F.sha2(canonical_json(text), 256)
+    Comparing digests keeps the JSON itself out of the shuffles of a join.  NULL
+    JSON has an empty digest, so a NULL digest always means an absent row."""
+    return F.coalesce(F.sha2(canonical_json(text), 256), F.lit(""))
 
 
 def _stage_side(stage: DataFrame) -> DataFrame:

@@ -34,36 +34,21 @@ def period_scan(stage: DataFrame, periods: list[int]) -> DataFrame:
     return stage.where(F.col("month_id").isin([int(p) for p in periods]))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A landed table read as a stream of its files.
 
     A table stored as a folder streams that folder; a table stored as one
-    file streams the data folder filtered to that file name.
+    file streams the data folder filtered to that file name.  A batch takes
+    all new files unless ``files_per_batch`` limits it.
     """
     path = table_path(data_dir, name)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
-
-# Tables whose rows carry large JSON documents (one list per fetch in the
-# dimension feeds is too few rows to be worth spreading).
-JSON_TABLES = ("release_feeds", "raw_stage")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when a scan yields fewer splits.
-
-    JSON parsing is CPU-bound per row, and a few large row groups would keep
-    it on a few cores.  A large input already has more splits than cores and
-    is returned unchanged, so no shuffle is added at scale.
-    """
-    sc = df.sparkSession.sparkContext
-    target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

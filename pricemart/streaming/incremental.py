@@ -10,6 +10,7 @@ partition of the landing store.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +46,10 @@ class IncrementalLoad:
         staged = with_reason(batch).persist()
         staged.write.mode("append").partitionBy("month_id").parquet(self.landings)
         rejects = staged.where(F.col("reason").isNotNull()).dropDuplicates(["feed_id"]).select(
-            "feed_id", "month_id", "city_id", "http_status", "fetched_at", "reason", F.lit(batch_id).alias("batch_id")
+            "feed_id", "month_id", "city_id", "http_status", "fetched_at", "reason"
         )
-        rejects.write.mode("append").parquet(self.quarantine)
+        # A folder per batch: a batch that runs again replaces what it recorded.
+        rejects.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
         touched = [
             r.month_id
             for r in staged.where(F.col("reason").isNull()).select("month_id").distinct().collect()
@@ -58,15 +60,19 @@ class IncrementalLoad:
             new = current_stage_rows(seen, stamp_from=seen)
             self.wh.replace_periods("raw_stage", new.rows, clustered=True)
             stage = self.wh.read("raw_stage").where(F.col("month_id").isin(touched))
-            self.wh.replace_periods("fact", build_fact(stage).fact)
+            candidate = f"{self.wh.root}/_scratch/fact-{uuid.uuid4().hex[:12]}"
+            build_fact(stage).fact.write.parquet(candidate)
+            fact = self.spark.read.parquet(candidate)
+            filled = {r.month_id for r in fact.select("month_id").distinct().collect()}
+            self.wh.replace_periods("fact", fact, emptied=[p for p in touched if p not in filled])
             stage_rows = stage.count()
             fact_rows = self.wh.read("fact").where(F.col("month_id").isin(touched)).count()
         received = staged.select("feed_id").distinct().count()
         staged.unpersist()
         self.spark.createDataFrame(
-            [(batch_id, received, len(touched), stage_rows, fact_rows)],
-            "batch_id long, landings long, periods int, stage_rows long, fact_rows long",
-        ).write.mode("append").parquet(self.batch_log)
+            [(received, len(touched), stage_rows, fact_rows)],
+            "landings long, periods int, stage_rows long, fact_rows long",
+        ).write.mode("overwrite").parquet(f"{self.batch_log}/batch_id={batch_id}")
         log.info(
             "batch %s: %s landings, %s periods rebuilt, %s stage rows, %s fact rows",
             batch_id, received, len(touched), stage_rows, fact_rows,
