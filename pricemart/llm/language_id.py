@@ -28,6 +28,8 @@ DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 1000
 #: Share of right predictions on the calibration texts that may be rejected.
 REJECTED_SHARE = 0.001
+#: A text is rejected only if its confidence is below this multiple of pure chance, too.
+BARELY = 1.1
 UNKNOWN = "und"
 
 _SPREAD = [np.uint32(x) for x in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)]
@@ -156,8 +158,8 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int
         temperature = float(min(np.geomspace(0.1, 10, 41), key=loss))
         sure = _softmax(raw / temperature)
         right = sure.max(axis=1)[sure.argmax(axis=1) == truth]
-        # Never above what chance and one half allow: a clean text that is merely short must stay.
-        bound = min(0.5, float(np.quantile(right, REJECTED_SHARE))) if len(right) else 0.0
+        # Never much above pure chance: a text in several languages, or a short one, must stay.
+        bound = min(BARELY / len(languages), float(np.quantile(right, REJECTED_SHARE))) if len(right) else 0.0
     return LanguageModel(languages, scores, bias, temperature, bound)
 
 
