@@ -106,7 +106,4 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select(
         "doc_id", "text", (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0).alias("held_out")
     )
-    scores = katz.score_documents(docs, run_dir(spark, "language-model"))
-    return scores.join(docs.select("doc_id", "held_out"), "doc_id").select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
-    )
+    return katz.score_documents(docs, run_dir(spark, "language-model"))

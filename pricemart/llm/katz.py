@@ -1,10 +1,14 @@
-"""A Katz backoff language model over pairs of words, held in tables.
+"""A Katz backoff language model over pairs of words, held in partitioned tables.
 
 A pair seen in training has its Good-Turing discounted relative frequency.  An
 unseen pair backs off to the single word's probability, times a weight that makes
-the probabilities after each word sum to one.  Counting, weights and scoring are
-joins and sums keyed by word or pair, so neither the vocabulary nor the pairs
-have to fit into one process.  Words are 64-bit hashes.
+the probabilities after each word sum to one.
+
+Documents are packed into blocks.  A block asks for the corpus count of each of its
+distinct words and pairs once, however often they occur in it; the questions are
+dealt out by key range, and each range is counted by one task.  So neither the
+vocabulary nor the pairs have to fit into one process, and a frequent word costs
+one question per block.  Words and pairs are 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -14,117 +18,272 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm.shingles import chunks, word_hashes
+from pricemart.llm.shingles import chunks, mixed, word_hashes
 
 #: Added to every word's count, so that unknown words have a probability.
 ADDED = 0.1
-#: Counts up to this one are discounted.
+#: Pairs with counts up to this one have a Good-Turing discount.
 DISCOUNTED = 5
+#: Text bytes in a block, and tokens of the corpus for each key range.
+BLOCK_BYTES = 1 << 22
+RANGE_TOKENS = 1 << 20
 
-START, END = 1, 2  # in place of word hashes
+#: Stands before and after every text, in place of a word's hash.
+BOUNDARY = 2
 _NOT_SPACE = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
+_ONE = np.uint64(1)
+
+
+def _list(values: pa.Array | np.ndarray) -> pa.Array:
+    """A list column of one row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct pairs of neighbouring tokens with their counts; every text ends with one END."""
-    for batch in chunks(batches, "text"):
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents: their tokens as positions in the block's vocabulary, and where each text ends."""
+    for batch in chunks(batches, "text", BLOCK_BYTES):
+        if not len(batch):
+            continue
         words, at = word_hashes(batch.column("text"), _NOT_SPACE, pc.ascii_lower)
-        sizes = np.diff(at) + 1
-        ends = np.cumsum(sizes) - 1
-        after = np.full(ends[-1] + 1 if len(ends) else 0, END, np.uint64)
-        inside = np.ones(len(after), bool)
-        inside[ends] = False
-        after[inside] = words
-        before = np.concatenate([[np.uint64(START)], after[:-1]]) if len(after) else after
-        before[ends[:-1] + 1] = START
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.lexsort((after, before, row))
-        row, before, after = row[order], before[order], after[order]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (before[1:] != before[:-1]) | (after[1:] != after[:-1])
-        first = np.flatnonzero(new)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id").take(pa.array(row[first])),
-                batch.column("held_out").take(pa.array(row[first])),
-                pa.array(before[first].astype(np.int64)),
-                pa.array(after[first].astype(np.int64)),
-                pa.array(np.diff(np.append(first, len(row)))),
-            ],
-            names=["doc_id", "held_out", "before", "word", "n"],
-        )
+        vocabulary, tokens = np.unique(np.insert(words, at[1:], BOUNDARY), return_inverse=True)
+        columns = [
+            _list(batch.column("doc_id")),
+            _list(batch.column("held_out")),
+            _list(pa.array((at[1:] + np.arange(1, len(at))).astype(np.int32))),
+            _list(pa.array(vocabulary.view(np.int64))),
+            _list(pa.array(tokens.astype(np.int32))),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "ends", "vocabulary", "tokens"])
+
+
+class _Block:
+    """One packed block and the keys of its words and pairs."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        value = lambda name: batch.column(name)[row].values
+        self.doc_id, self.held_out = value("doc_id"), value("held_out")
+        self.ends = value("ends").to_numpy()
+        self.sizes = np.diff(self.ends, prepend=0)
+        self.vocabulary = value("vocabulary").to_numpy().view(np.uint64)
+        self.tokens = value("tokens").to_numpy()
+        # Every text ends with a boundary, which is also what stands before the next text.
+        self.before = np.roll(self.tokens, 1)
+        n = len(self.vocabulary)
+        pairs, self.pair = np.unique(self.before.astype(np.int64) * n + self.tokens, return_inverse=True)
+        self.first, self.second = pairs // n, pairs % n
+        both = mixed(self.vocabulary[self.first] * np.uint64(0x9E3779B97F4A7C15) + self.vocabulary[self.second])
+        keys = np.concatenate([self.vocabulary & ~_ONE, both | _ONE])  # the last bit tells pairs from words
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def training_counts(self) -> np.ndarray:
+        """How often each key occurs in the block's training texts."""
+        used = np.repeat(~pc.fill_null(self.held_out, False).to_numpy(zero_copy_only=False), self.sizes)
+        words = np.bincount(self.tokens[used], minlength=len(self.vocabulary))
+        return np.concatenate([words, np.bincount(self.pair[used], minlength=len(self.first))])[self.order]
+
+
+def _shrunk(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, highest bytes together: those are mostly zero and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _restored(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _count_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answers the blocks' questions: twice the corpus count of each key, plus one in the first block that asks.
+
+    The first answer of a key range also carries its ``totals``: training tokens,
+    distinct words, and how many pairs occur once, twice and so on.
+    """
+    for batch in batches:
+        for row in range(len(batch)):
+            blocks, packed, packed_counts = batch.column("asked")[row].values.flatten()
+            keys = [_restored(k.as_py()) for k in packed]
+            ends = np.cumsum([len(k) for k in keys])
+            keys = np.concatenate(keys)
+            counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in packed_counts]).astype(np.int64)
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            new = np.concatenate([[True], keys[1:] != keys[:-1]])
+            sums = np.add.reduceat(counts[order], np.flatnonzero(new))
+            answers = np.empty(len(keys), np.int64)
+            answers[order] = 2 * sums[np.cumsum(new) - 1] + new
+            is_pair = (keys[new] & _ONE).astype(bool)
+            words = sums[~is_pair]
+            often = np.bincount(np.minimum(sums[is_pair], DISCOUNTED + 2), minlength=DISCOUNTED + 2)[1 : DISCOUNTED + 2]
+            totals = [[int(words.sum()), int((words > 0).sum()), *often.tolist()]] + [None] * (len(ends) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    blocks,
+                    pa.array(np.repeat(batch.column("key_range")[row].as_py(), len(ends))),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(answers)),
+                    pa.array(totals, pa.list_(pa.int64())),
+                ],
+                names=["block", "key_range", "answers", "totals"],
+            )
+
 
+def corpus_counts(blocks: DataFrame) -> DataFrame:
+    """For each block and key range, the corpus counts of the block's words and pairs in key order."""
+    tokens = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
+    width = np.uint64((1 << 64) // (tokens // RANGE_TOKENS + 1) + 1 if tokens >= RANGE_TOKENS else (1 << 64) - 1)
 
-def discounts(frequencies: dict[int, int], up_to: int = DISCOUNTED) -> list[float]:
-    """Good-Turing discount factors of the counts 1 to ``up_to``, from how many pairs have each count.
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                block = _Block(batch, row)
+                ranges = (block.keys // width).astype(np.int64)
+                at = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1))
+                counts = block.training_counts().astype(np.uint32)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "key_range": ranges[at[:-1]],
+                        "block": np.repeat(batch.column("block")[row].as_py(), len(at) - 1),
+                        "keys": [_shrunk(block.keys[a:b]) for a, b in zip(at, at[1:])],
+                        "counts": [counts[a:b].tobytes() for a, b in zip(at, at[1:])],
+                    }
+                )
 
-    Where the corpus is too small for them to fall between 0 and 1, half an
-    occurrence is taken off instead.
+    asked = blocks.mapInArrow(ask, "key_range long, block long, keys binary, counts binary")
+    ranges = asked.groupBy("key_range").agg(F.collect_list(F.struct("block", "keys", "counts")).alias("asked"))
+    return ranges.mapInArrow(_count_ranges, "block long, key_range long, answers array<bigint>, totals array<bigint>")
+
+
+def discounts(frequencies: list[int]) -> np.ndarray:
+    """What remains of the counts 0, 1, 2 and so on, from how many pairs occur once, twice and so on.
+
+    Where the corpus is too small for a Good-Turing factor between 0 and 1, half
+    an occurrence is taken off instead.
     """
-    n = lambda r: frequencies.get(r, 0)
-    rest = (up_to + 1) * n(up_to + 1) / n(1) if n(1) else 1.0
-    found = []
+    n = [0, *frequencies]
+    up_to = len(frequencies) - 1
+    rest = (up_to + 1) * n[up_to + 1] / n[1] if n[1] else 1.0
+    kept = [0.0]
     for r in range(1, up_to + 1):
-        factor = ((r + 1) * n(r + 1) / (r * n(r)) - rest) / (1 - rest) if n(r) and rest < 1 else 0.0
-        found.append(factor if 0 < factor < 1 else (r - 0.5) / r)
-    return found
+        factor = ((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest) if n[r] and rest < 1 else 0.0
+        kept.append(r * factor if 0 < factor < 1 else r - 0.5)
+    return np.array(kept)
+
+
+def _score_blocks(answered: DataFrame, train_tokens: int, train_words: int, kept_counts: np.ndarray) -> DataFrame:
+    """One row per block: its documents' scores without backoff weights, its share of the weights, and who needs which weight."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                block = _Block(batch, row)
+                answers = np.empty(len(block.keys), np.int64)
+                answers[block.order] = batch.column("answers")[row].values.to_numpy()
+                counts, owned = answers >> 1, (answers & 1).astype(bool)
+                n = len(block.vocabulary)
+                words, pairs = counts[:n], counts[n:]
+                alone = (words + ADDED) / (train_tokens + ADDED * (train_words + 1))
+                # A tenth of an occurrence off the large counts leaves something for unseen pairs after every word.
+                kept = np.where(pairs <= DISCOUNTED, kept_counts[np.minimum(pairs, DISCOUNTED)], pairs - ADDED)
+                seen = pairs > 0
+                log_p = np.log10(np.where(seen, kept / np.maximum(words[block.first], 1), alone[block.second]))
+
+                starts = block.ends - block.sizes
+                per_text = lambda values: pa.array(np.add.reduceat(values[: block.ends[-1]], starts))
+                docs = pa.StructArray.from_arrays(
+                    [
+                        block.doc_id,
+                        block.held_out,
+                        pa.array(block.sizes.astype(np.int64)),
+                        per_text((words > 0)[block.tokens].astype(np.int64)),
+                        per_text(np.log10(alone)[block.tokens]),
+                        per_text(log_p[block.pair]),
+                    ],
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
+                )
+
+                own = seen & owned[n:]  # each pair of the corpus is added up in one block only
+                total = lambda values: np.bincount(block.first[own], values[own], minlength=n)
+                some = np.unique(block.first[own])
+                names = pa.array(block.vocabulary.view(np.int64))
+                contexts = pa.StructArray.from_arrays(
+                    [names.take(pa.array(some)), pa.array(words[some]), pa.array(total(kept)[some]), pa.array(total(alone[block.second])[some])],
+                    names=["word", "c", "kept", "covered"],
+                )
+
+                back = np.flatnonzero(~seen[block.pair] & (words[block.before] > 0))
+                back = back[np.argsort(block.before[back], kind="stable")]
+                after, at = np.unique(block.before[back], return_index=True)
+                texts = pa.array(np.searchsorted(block.ends, back, side="right").astype(np.int32))
+                unseen = pa.StructArray.from_arrays(
+                    [names.take(pa.array(after)), pa.ListArray.from_arrays(pa.array(np.append(at, len(back)), pa.int32()), texts)],
+                    names=["word", "texts"],
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("block").slice(row, 1), _list(docs), _list(contexts), _list(unseen)],
+                    names=["block", "docs", "contexts", "unseen"],
+                )
+
+    id_type = answered.schema["doc_id"].dataType.elementType.simpleString()
+    return answered.mapInArrow(
+        scored,
+        f"block long, docs array<struct<doc_id:{id_type},held_out:boolean,n_tokens:bigint,n_known:bigint,base_score:double,score:double>>,"
+        " contexts array<struct<word:bigint,c:bigint,kept:double,covered:double>>, unseen array<struct<word:bigint,texts:array<int>>>",
+    )
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def score_documents(docs: DataFrame, root: str) -> DataFrame:
     """Scores every document with a model of those that are not ``held_out``.
 
-    ``docs`` has unique ``doc_id``, ``text`` and ``held_out``.  One row per
-    document: ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` and ``score``: the log10 probability of the text under single
-    words and under the model.  A null or empty text is one END.  Other columns
-    are ignored; an empty table gives an empty result.  ``root`` is a new folder
-    on shared storage for the model's tables.
+    ``docs`` has ``doc_id``, ``text`` and ``held_out`` (null: false).  One row per
+    row of ``docs``, repeated ones too: ``doc_id``, ``held_out``, ``n_tokens``,
+    ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` and
+    ``score``: the log10 probability of the text under single words and under the
+    model.  A null or empty text is one boundary.  Other columns are ignored; an
+    empty table gives an empty result.  ``root`` is a new folder on shared storage
+    for the model's tables: ``counts`` by key range, ``weights`` by word.
     """
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    pairs = docs.select("doc_id", "text", "held_out").mapInArrow(
-        _pairs, f"doc_id {id_type}, held_out boolean, before bigint, word bigint, n bigint"
+    packed = docs.select("doc_id", "text", "held_out").mapInArrow(
+        _pack, f"doc_id array<{id_type}>, held_out array<boolean>, ends array<int>, vocabulary array<bigint>, tokens array<int>"
     )
-    counts = pairs.groupBy("before", "word").agg(F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n"))), F.lit(0)).alias("c"))
-    counts.write.parquet(f"{root}/pairs")
-    counts = spark.read.parquet(f"{root}/pairs")
-    counts.where("c > 0").groupBy("word").agg(F.sum("c").alias("c_word")).write.parquet(f"{root}/words")
-    words = spark.read.parquet(f"{root}/words")
-    totals = words.agg(F.coalesce(F.sum("c_word"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    few = counts.where(F.col("c").between(1, DISCOUNTED + 1)).groupBy("c").count().collect()
-    factors = F.array(*map(F.lit, discounts({r["c"]: r["count"] for r in few})))
-    factor = F.when(F.col("c") <= DISCOUNTED, F.element_at(factors, F.col("c").cast("int"))).otherwise(1.0)
-
-    alone = (F.coalesce("c_word", F.lit(0)) + ADDED) / (totals["n"] + ADDED * (totals["v"] + 1))
-    known = counts.join(words, "word", "left").select(
-        "before", "word", "c", F.when(F.col("c") > 0, factor * F.col("c")).alias("discounted"), alone.alias("alone"), F.col("c_word").isNotNull().alias("known")
-    )
-    known.write.parquet(f"{root}/probabilities")
-    known = spark.read.parquet(f"{root}/probabilities")
-    contexts = known.where("c > 0").groupBy("before").agg(
-        F.sum("c").alias("c_before"), F.sum("discounted").alias("kept"), F.sum("alone").alias("covered")
-    )
-    backoff = F.coalesce((1 - F.col("kept") / F.col("c_before")) / (1 - F.col("covered")), F.lit(1.0))
-    # If all followers of a word are too frequent to be discounted, a small rest is left for the others.
-    backoff = F.when(backoff > 0, backoff).otherwise(ADDED / (F.coalesce("c_before", F.lit(0)) + 1))
-    probability = F.when(F.col("c") > 0, F.col("discounted") / F.col("c_before")).otherwise(backoff * F.col("alone"))
-    scores = known.join(contexts, "before", "left").select(
-        "before", "word", "known", F.log10("alone").alias("base"), F.log10(probability).alias("log_p")
+    blocks = _written(spark, packed.withColumn("block", F.monotonically_increasing_id()), f"{root}/blocks")
+    counts = _written(spark, corpus_counts(blocks), f"{root}/counts")
+    totals = counts.agg(*[F.coalesce(F.sum(F.get("totals", F.lit(i))), F.lit(0)) for i in range(DISCOUNTED + 3)]).first()
+    train_tokens, train_words, *frequencies = totals
+
+    answers = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("key_range", "answers"))).alias("parts"))
+    answered = blocks.join(answers.select("block", F.flatten("parts.answers").alias("answers")), "block")
+    scored = _written(spark, _score_blocks(answered, train_tokens, train_words, discounts(frequencies)), f"{root}/scores")
+
+    contexts = scored.select(F.inline("contexts")).groupBy("word")
+    contexts = contexts.agg(F.max("c").alias("c"), F.sum("kept").alias("kept"), F.sum("covered").alias("covered"))
+    weight = F.log10((1 - F.col("kept") / F.col("c")) / (1 - F.col("covered")))
+    weights = _written(spark, contexts.select("word", weight.alias("weight")), f"{root}/weights")
+    backed_off = (
+        scored.select("block", F.inline("unseen"))
+        .join(weights, "word")
+        .select("block", F.explode("texts").alias("row"), "weight")
+        .groupBy("block", "row")
+        .agg(F.sum("weight").alias("weight"))
     )
-    scores.write.parquet(f"{root}/scores")
-    scores = spark.read.parquet(f"{root}/scores")
     return (
-        pairs.drop("held_out")
-        .join(scores, ["before", "word"])
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n").alias("n_tokens"),
-            F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("n_known"),
-            F.lit(totals["n"]).cast("long").alias("train_tokens"),
-            F.sum(F.col("n") * F.col("base")).alias("base_score"),
-            F.sum(F.col("n") * F.col("log_p")).alias("score"),
+        scored.select("block", F.posexplode("docs").alias("row", "doc"))
+        .join(backed_off, ["block", "row"], "left")
+        .select(
+            "doc.doc_id",
+            "doc.held_out",
+            "doc.n_tokens",
+            "doc.n_known",
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            "doc.base_score",
+            (F.col("doc.score") + F.coalesce("weight", F.lit(0.0))).alias("score"),
         )
     )

@@ -110,13 +110,13 @@ def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int = SHINGLE_WORDS)
     return mixed(total[kept]), offsets
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of bounded text size."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` text bytes at most; a longer single text is a slice of its own."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(batch):
             before = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, before + _CHUNK_BYTES)))
+            stop = max(start + 1, int(np.searchsorted(sizes, before + size)))
             yield batch.slice(start, stop - start)
             start = stop

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -173,24 +174,43 @@ def test_tool_calls_are_linked_ordered_and_validated(spark, scratch):
     assert "a" in problems["z"] and "JSON" in problems["w"] and problems["v"] == "unknown tool" and problems["t"] == "unknown argument: q"
 
 
-def test_model_scores_and_sums_to_one(spark, scratch):
-    texts = ["the cat sat", "the cat ran", "the dog sat", "a cat", "The\tcat", None, ""]
-    rows = [(k, t, k in (4, 6)) for k, t in enumerate(texts)]
+def test_model_equals_brute_force_and_sums_to_one(spark, scratch, monkeypatch):
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(katz, "RANGE_TOKENS", 500)
+    pick = random.Random(4)
+    texts = [" ".join(f"W{int(pick.paretovariate(0.7)) % 90}" for _ in range(pick.randrange(1, 80))) for _ in range(200)]
+    texts += ["the cat", "the\tCAT ran", None, "", "the cat", " \n", "never seen"]
+    rows = [(k % 204, t, k % 10 == 0 or t == "never seen") for k, t in enumerate(texts)]  # the last ids repeat
+    split = lambda text: [None, *re.findall(r"[^ \t-\r]+", (text or "").lower()), None]
+    pairs, words = Counter(), Counter()
+    for _, text, held_out in rows:
+        if not held_out:
+            pairs.update(zip(split(text), split(text)[1:]))
+            words.update(split(text)[1:])
+    n, v = sum(words.values()), len(words)
+    alone = lambda w: (words[w] + 0.1) / (n + 0.1 * (v + 1))
+    left = katz.discounts([sum(c == r for c in pairs.values()) for r in range(1, 7)])
+    kept = {p: left[c] if c <= 5 else c - 0.1 for p, c in pairs.items()}
+
+    def probability(h, w):
+        if (h, w) in pairs:
+            return kept[h, w] / words[h]
+        followers = [b for a, b in pairs if a == h]
+        rest = 1 - sum(kept[h, b] for b in followers) / words[h] if followers else 1
+        return rest / (1 - sum(map(alone, followers))) * alone(w)
+
+    for h in ("w1", "w40", "the", "unknown", None):
+        assert sum(probability(h, w) for w in [*words, "unknown"]) == pytest.approx(1)
+    expected = []
+    for k, text, held_out in rows:
+        tokens = split(text)
+        score = sum(np.log10(probability(h, w)) for h, w in zip(tokens, tokens[1:]))
+        expected.append((k, held_out, len(tokens) - 1, sum(words[w] > 0 for w in tokens[1:]), n, sum(np.log10(alone(w)) for w in tokens[1:]), score))
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
-    found = {r.doc_id: r for r in katz.score_documents(docs, scratch).collect()}
-    tokens = [t for k, text in enumerate(texts) if k not in (4, 6) for t in [*re.findall(r"[^ \t-\r]+", (text or "").lower()), None]]
-    n, v = len(tokens), len(set(tokens))
-    base = lambda t: np.log10((tokens.count(t) + 0.1) / (n + 0.1 * (v + 1)))
-    assert found[4].n_tokens == found[4].n_known == 3 and found[4].train_tokens == n
-    assert found[4].base_score == pytest.approx(base("the") + base("cat") + base(None))
-    # One text for every word after "the", for one unknown word and for the end.
-    after = [f"the {w}" for w in sorted({t for t in tokens if t})] + ["the unknown", "the"]
-    both = spark.createDataFrame(rows + [(k + 1000, t, True) for k, t in enumerate(after)], "doc_id long, text string, held_out boolean")
-    assert katz.score_documents(both, scratch + "-sum").count() == both.count()
-    the = int(word_hashes(pa.array(["the"]))[0].astype(np.int64)[0])
-    followers = spark.read.parquet(scratch + "-sum/scores").where(F.col("before") == the)
-    assert followers.count() == len(after)
-    assert followers.agg(F.sum(F.pow(F.lit(10.0), "log_p"))).first()[0] == pytest.approx(1)
+    found = sorted(map(tuple, katz.score_documents(docs, scratch).collect()))
+    assert [r[:5] for r in found] == [r[:5] for r in sorted(expected)]
+    assert np.allclose([r[5:] for r in found], [r[5:] for r in sorted(expected)])
+    assert katz.score_documents(docs.limit(0), scratch + "-empty").count() == 0
 
 
 def test_word_hashes_of_long_and_split_words():
