@@ -86,13 +86,22 @@ class _Block:
         return np.concatenate([words, np.bincount(self.pair[used], minlength=len(self.first))])[self.order]
 
 
-def _shrunk(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, highest bytes together: those are mostly zero and compress well."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed_numbers(values: np.ndarray) -> bytes:
+    """64-bit integers with their highest bytes together: those are mostly zero and compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _restored(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the small differences between neighbours."""
+    return _packed_numbers(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(packed).view(np.uint64), dtype=np.uint64)
 
 
 def _count_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,10 +113,10 @@ def _count_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for row in range(len(batch)):
             blocks, packed, packed_counts = batch.column("asked")[row].values.flatten()
-            keys = [_restored(k.as_py()) for k in packed]
+            keys = [_keys(k.as_py()) for k in packed]
             ends = np.cumsum([len(k) for k in keys])
             keys = np.concatenate(keys)
-            counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in packed_counts]).astype(np.int64)
+            counts = np.concatenate([_numbers(c.as_py()) for c in packed_counts])
             order = np.argsort(keys, kind="stable")
             keys = keys[order]
             new = np.concatenate([[True], keys[1:] != keys[:-1]])
@@ -122,7 +131,7 @@ def _count_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [
                     blocks,
                     pa.array(np.repeat(batch.column("key_range")[row].as_py(), len(ends))),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(answers)),
+                    pa.array([_packed_numbers(a) for a in np.split(answers, ends[:-1])], pa.binary()),
                     pa.array(totals, pa.list_(pa.int64())),
                 ],
                 names=["block", "key_range", "answers", "totals"],
@@ -140,19 +149,19 @@ def corpus_counts(blocks: DataFrame) -> DataFrame:
                 block = _Block(batch, row)
                 ranges = (block.keys // width).astype(np.int64)
                 at = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1))
-                counts = block.training_counts().astype(np.uint32)
+                counts = block.training_counts()
                 yield pa.RecordBatch.from_pydict(
                     {
                         "key_range": ranges[at[:-1]],
                         "block": np.repeat(batch.column("block")[row].as_py(), len(at) - 1),
-                        "keys": [_shrunk(block.keys[a:b]) for a, b in zip(at, at[1:])],
-                        "counts": [counts[a:b].tobytes() for a, b in zip(at, at[1:])],
+                        "keys": [_packed_keys(block.keys[a:b]) for a, b in zip(at, at[1:])],
+                        "counts": [_packed_numbers(counts[a:b]) for a, b in zip(at, at[1:])],
                     }
                 )
 
     asked = blocks.mapInArrow(ask, "key_range long, block long, keys binary, counts binary")
     ranges = asked.groupBy("key_range").agg(F.collect_list(F.struct("block", "keys", "counts")).alias("asked"))
-    return ranges.mapInArrow(_count_ranges, "block long, key_range long, answers array<bigint>, totals array<bigint>")
+    return ranges.mapInArrow(_count_ranges, "block long, key_range long, answers binary, totals array<bigint>")
 
 
 def discounts(frequencies: list[int]) -> np.ndarray:
@@ -179,7 +188,7 @@ def _score_blocks(answered: DataFrame, train_tokens: int, train_words: int, kept
             for row in range(len(batch)):
                 block = _Block(batch, row)
                 answers = np.empty(len(block.keys), np.int64)
-                answers[block.order] = batch.column("answers")[row].values.to_numpy()
+                answers[block.order] = np.concatenate([_numbers(a.as_py()) for a in batch.column("answers")[row]])
                 counts, owned = answers >> 1, (answers & 1).astype(bool)
                 n = len(block.vocabulary)
                 words, pairs = counts[:n], counts[n:]
@@ -260,7 +269,7 @@ def score_documents(docs: DataFrame, root: str) -> DataFrame:
     train_tokens, train_words, *frequencies = totals
 
     answers = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("key_range", "answers"))).alias("parts"))
-    answered = blocks.join(answers.select("block", F.flatten("parts.answers").alias("answers")), "block")
+    answered = blocks.join(answers.select("block", "parts.answers"), "block")
     scored = _written(spark, _score_blocks(answered, train_tokens, train_words, discounts(frequencies)), f"{root}/scores")
 
     contexts = scored.select(F.inline("contexts")).groupBy("word")
