@@ -12,6 +12,7 @@ two entries may stand side by side is remembered per pair.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Finds a space inside white space or at its end, where it belongs to the piece before it.
+_INNER_SPACE = re.compile(r" (?=\s|\Z)(?<=\s )").search
 #: Pieces and pairs that one worker remembers; the memory is emptied when full.
 REMEMBERED = 200_000
 
@@ -70,9 +73,9 @@ class BytePairCodec:
 
     def packed(self, text: str) -> bytes:
         """The token ids as 32-bit integers."""
-        if "  " in text or "\0" in text:
+        if "\0" in text or _INNER_SPACE(text):
             return self._encode_word(text)
-        # A space after another character always begins a piece, so the text can be looked up word by word.
+        # Every other space after a character begins a piece, so the text can be looked up word by word.
         return b"".join(map(self._words.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
     def _encode_word(self, word: str) -> bytes:

@@ -65,6 +65,16 @@ def test_tokens_equal_the_public_library_and_decode_back(spark, ranks):
     assert {r.doc_id: bytes(r.decoded).decode() for r in back} == {r[0]: r[1] or "" for r in [(1, "Hello  there"), *ODD]}
 
 
+def test_a_space_inside_white_space_stays_in_its_piece():
+    folder = os.environ["TOKENIZER_DIR"]
+    codec = bpe.BytePairCodec(bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    pick = random.Random(4)
+    made = ("".join(pick.choice("  \n\t\xa0\u3000ab") for _ in range(pick.randrange(12))) for _ in range(3000))
+    for text in ["one\xa0 \xa0 two", "end\n ", "a  b", *made]:
+        assert codec.encode(text) == own.encode_ordinary(text)
+
+
 def test_near_copies_share_a_class(spark, scratch):
     base = sentence(1, 150)
     rows = [(10, base), *[(k, edited(base, k)) for k in range(11, 31)], (50, sentence(2)), (51, sentence(3)), (52, base.upper() + "!")]
