@@ -20,6 +20,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -57,15 +58,20 @@ class BytePairCodec:
         pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
+        entries = [self.token_bytes.get(rank) for rank in range(max(self.token_bytes) + 1)]
+        self._entries = pa.array(entries, pa.large_binary())
         self._split = regex.compile(pattern).findall
+        if missing := [b for b in range(256) if bytes([b]) not in self.ranks]:
+            raise ValueError(f"the vocabulary lacks the single bytes {missing}")
         self._automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self._automaton.add_word(token.decode("latin-1"), rank)
         self._automaton.make_automaton()
-        self._longest = max(map(len, self.ranks), default=1)
+        self._longest_from = self._automaton.iter_long
         self._shorter = {rank: self._next_prefix(token) for token, rank in self.ranks.items()}
         self._words = _Memo(self._encode_word)
         self._pieces = _Memo(self._encode_piece)
+        self._halves = _Memo(self._halves_of)
         self._neighbours = _Memo(self._may_follow)
 
     def encode(self, text: str) -> list[int]:
@@ -84,10 +90,17 @@ class BytePairCodec:
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """Plain BPE: joins the lowest-ranked neighbours, leftmost first, until none can be joined."""
+    def decode_column(self, ids: pa.Array, sizes: np.ndarray) -> pa.Array:
+        """The bytes of several texts, whose ids follow each other; ``sizes`` counts each text's ids."""
+        _, offsets, data = self._entries.take(ids).buffers()
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        at = np.frombuffer(offsets, np.int64)[ends].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(at), data])
+
+    def merged(self, data: bytes, below: int | None = None) -> list[bytes]:
+        """Plain BPE: joins the lowest-ranked neighbours, leftmost first, until no rank (``below`` a given one) is left."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        none = len(self.ranks)
+        none = len(self.ranks) if below is None else below
         joined = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
         while joined and (rank := min(joined)) < none:
             i = joined.index(rank)
@@ -99,9 +112,34 @@ class BytePairCodec:
                 joined[i - 1] = self.ranks.get(parts[i - 1] + parts[i], none)
         return parts
 
+    def _halves_of(self, token: int) -> tuple[int, ...] | None:
+        """The two entries whose merge makes this one; None for single bytes, empty if no merge makes it."""
+        data = self.token_bytes[token]
+        if len(data) == 1:
+            return None
+        parts = self.merged(data, token)
+        return tuple(self.ranks[part] for part in parts) if len(parts) == 2 else ()
+
     def _may_follow(self, pair: tuple[int, int]) -> bool:
-        a, b = self.token_bytes[pair[0]], self.token_bytes[pair[1]]
-        return self.merged(a + b) == [a, b]
+        """Whether plain BPE leaves the two entries apart.
+
+        Takes back the merges on both sides of their border, latest first.  At no
+        time may a merge across the border have been due before the next one taken.
+        """
+        a, b = pair
+        due = len(self.ranks)
+        while True:
+            if self.ranks.get(self.token_bytes[a] + self.token_bytes[b], due) < due:
+                return False
+            left, right = self._halves[a], self._halves[b]
+            if left == () or right == ():
+                return False
+            if left and (a > b or not right):
+                due, a = a, left[1]
+            elif right:  # of equal merges the leftmost goes first, here the one across the border
+                due, b = b + 1, right[0]
+            else:
+                return True
 
     def _next_prefix(self, token: bytes) -> int | None:
         """The longest entry that is a shorter prefix of this one."""
@@ -112,17 +150,21 @@ class BytePairCodec:
         if data in self.ranks:
             return _packed([self.ranks[data]])
         text, size = data.decode("latin-1"), len(data)
-        matches, longest = self._automaton.iter_long, self._longest
         token_bytes, shorter, neighbours = self.token_bytes, self._shorter, self._neighbours
         path: list[int] = []
         dead = set()
         at = 0
         while at < size:
-            token = next(matches(text[at : at + longest]))[1]
-            while True:
-                if token is None:  # nothing fits here: give the previous entry up
-                    if not path:
-                        raise ValueError("the vocabulary lacks single bytes of this text")
+            for end, token in self._longest_from(text, at):
+                if path and not neighbours[path[-1], token] or end + 1 in dead:
+                    break
+                path.append(token)
+                at = end + 1
+            else:
+                break
+            while True:  # the longest entry does not fit here: take a shorter one or give the previous entry up
+                token = shorter[token]
+                if token is None:
                     dead.add(at)
                     token = path.pop()
                     at -= len(token_bytes[token])
@@ -130,7 +172,6 @@ class BytePairCodec:
                     path.append(token)
                     at += len(token_bytes[token])
                     break
-                token = shorter[token]
         return _packed(path)
 
 
@@ -187,13 +228,14 @@ def decode_documents(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
         for batch in batches:
-            texts, start, size = [], 0, 0
-            for i, ids in enumerate(batch.column(at)):
-                texts.append(codec.decode(ids.values.to_numpy().tolist() if ids.is_valid else []))
-                size += len(texts[-1])
-                if size >= 8 * _BATCH or i + 1 == len(batch):
-                    part = batch.slice(start, i + 1 - start)
-                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=schema.names)
-                    texts, start, size = [], i + 1, 0
+            sizes = pc.fill_null(pc.list_value_length(batch.column(at)), 0).to_numpy()
+            ends, start = np.cumsum(sizes, dtype=np.int64), 0
+            while start < len(batch):
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + _BATCH, "right")))
+                part = batch.slice(start, stop - start)
+                texts = codec.decode_column(part.column(at).flatten(), sizes[start:stop])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=schema.names)
+                start = stop
 
     return others.mapInArrow(decoded, schema)
