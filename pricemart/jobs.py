@@ -362,6 +362,20 @@ def weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weight_drift(Inputs(spark, data_dir).fact)
 
 
+def regional_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return analytics.regional_dispersion(t.fact, t.category_dim)
+
+
+def core_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return analytics.core_inflation(t.fact, t.category_dim)
+
+
+def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_tree(Inputs(spark, data_dir).category_dim)
+
+
 def area_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return dimensions.area_history(t.areas, t.area_feeds)

@@ -333,3 +333,100 @@ def next_month_forecast(fact: DataFrame, prior_months: float = 3.0) -> DataFrame
         "history",
         (F.col("total") / (F.col("history") + F.lit(prior_months))).alias("forecast"),
     )
+
+
+def regional_dispersion(fact: DataFrame, categories: DataFrame) -> DataFrame:
+    """How far apart the areas' changes over the month lie, per month and category.
+
+    The deviation weights each area by its general index's weight that month.
+    Areas without a weight above zero are only counted, in ``areas_left_out``.
+    """
+    general = categories.where("level = 0").agg(F.min("category_id").alias("general_id"))
+    area = Window.partitionBy("month_id", "city_id")
+    own_weight = F.when(F.col("general_id").isNotNull() & (F.col("month_weight") > 0), F.col("month_weight").cast("double"))
+    rows = (
+        fact.join(F.broadcast(general), F.col("category_id") == F.col("general_id"), "left")
+        .withColumn("w", F.max(own_weight).over(area))
+        .where("month_variation IS NOT NULL")
+        .select("month_id", "category_id", "w", F.col("month_variation").cast("double").alias("x"))
+    )
+    group = Window.partitionBy("month_id", "category_id")
+    counted = F.when(F.col("w").isNotNull(), F.col("x"))
+    mean = F.sum(F.col("w") * counted).over(group) / F.sum("w").over(group)
+    return (
+        rows.withColumn("mean", mean)
+        .groupBy("month_id", "category_id")
+        .agg(
+            F.count("w").alias("areas"),
+            F.count_if(F.col("w").isNull()).alias("areas_left_out"),
+            F.round(F.sqrt(F.sum(F.col("w") * F.pow(F.col("x") - F.col("mean"), 2)) / F.sum("w")), 6).alias("weighted_stddev"),
+        )
+    )
+
+
+def core_inflation(fact: DataFrame, categories: DataFrame, level: int = 4, trim: float = 20) -> DataFrame:
+    """Underlying inflation per area and month, from the categories of one level.
+
+    ``trimmed_mean`` leaves out ``trim`` percent (below 50) of the weight at each
+    end of the ordered changes; a category across a cut counts with the rest of
+    its weight.  ``rising_share`` is the percentage of categories with a rise.
+    """
+    group = Window.partitionBy("month_id", "city_id")
+    upto = group.orderBy("month_variation", "category_id").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (
+        fact.join(categories.where(F.col("level") == level).select("category_id"), "category_id")
+        .where("month_variation IS NOT NULL AND month_weight > 0")
+        .select(
+            "month_id",
+            "city_id",
+            F.col("month_variation").cast("double").alias("x"),
+            F.sum("month_weight").over(upto).cast("double").alias("end"),
+            (F.sum("month_weight").over(upto) - F.col("month_weight")).cast("double").alias("start"),
+            F.sum("month_weight").over(group).cast("double").alias("total"),
+        )
+    )
+    cut = F.col("total") * trim / 100
+    left = F.greatest(F.least("end", F.col("total") - cut) - F.greatest("start", cut), F.lit(0.0))
+    return (
+        rows.withColumn("left", left)
+        .groupBy("month_id", "city_id")
+        .agg(
+            F.count("*").alias("categories"),
+            (F.count_if(F.col("x") > 0) * 100.0 / F.count("*")).alias("rising_share"),
+            F.round(F.sum(F.col("left") * F.col("x")) / F.sum("left"), 6).alias("trimmed_mean"),
+        )
+    )
+
+
+def category_tree(categories: DataFrame) -> DataFrame:
+    """Every category with its parent, its path of names from the top and its number of children.
+
+    A parent is one level higher and its code begins the category's code; the
+    level-0 category is the parent of all of level 1.  The longest code wins, then
+    the smallest id.
+    """
+    code = F.col("category_code").cast("string")
+    nodes = categories.select(
+        "category_id", "level", code.alias("code"), F.coalesce("category_name", F.col("category_id").cast("string")).alias("name")
+    )
+    prefixes = F.transform(F.sequence(F.lit(1), F.length("code") - 1), lambda n: F.substring("code", F.lit(1), n))
+    below = nodes.where("level > 1 AND length(code) > 1").select(
+        "category_id", (F.col("level") - 1).alias("level"), F.explode(prefixes).alias("code")
+    )
+    above = nodes.select(F.col("category_id").alias("candidate"), "level", "code")
+    rank = F.struct(F.coalesce(F.length("code"), F.lit(0)), -F.col("candidate"))
+    parents = below.join(above, ["level", "code"]).groupBy("category_id").agg(F.max_by("candidate", rank).alias("parent_id"))
+    top = above.where("level = 0").agg(F.max_by("candidate", rank).alias("parent_id")).where("parent_id IS NOT NULL")
+    first = nodes.where("level = 1").select("category_id", F.lit(0).alias("level"))
+    parents = parents.unionAll(first.join(top.withColumn("level", F.lit(0)), "level").select("category_id", "parent_id"))
+    tree = nodes.join(parents, "category_id", "left")
+    children = parents.groupBy(F.col("parent_id").alias("category_id")).agg(F.count("*").alias("children"))
+    up = tree.select(F.col("category_id").alias("next"), F.col("name").alias("next_name"), F.col("parent_id").alias("after"))
+    paths = tree.select("category_id", "parent_id", "level", F.col("name").alias("path"), F.col("parent_id").alias("next"))
+    for _ in range(categories.select("level").distinct().count() - 1):  # each step up is one level
+        paths = paths.join(up, "next", "left").select(
+            "category_id", "parent_id", "level", F.concat_ws(" > ", "next_name", "path").alias("path"), F.col("after").alias("next")
+        )
+    return paths.join(children, "category_id", "left").select(
+        "category_id", "parent_id", "level", "path", F.coalesce("children", F.lit(0).cast("long")).alias("children")
+    )
