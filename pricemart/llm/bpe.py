@@ -87,9 +87,6 @@ class BytePairCodec:
     def _encode_word(self, word: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, self._split(word)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
-
     def decode_column(self, ids: pa.Array, sizes: np.ndarray) -> pa.Array:
         """The bytes of several texts, whose ids follow each other; ``sizes`` counts each text's ids."""
         _, offsets, data = self._entries.take(ids).buffers()
