@@ -9,9 +9,11 @@ are compared exactly.
 No bucket is compared pair by pair.  Documents with equal shingles are one
 member.  Each member is compared with its bucket's hub, the member whose buckets
 are largest altogether: among edited copies, that is the text they came from.
-Members unlike their hub meet again under a new hub in finer buckets, which
-agree in one more band each time, so the comparisons stay in proportion to the
-members even where thousands of texts are almost but not quite alike.
+Where some members are unlike their hub, all of them meet again by fresh samples
+of what they hold beyond it.  A template that thousands of texts have in common is
+in the hub as well, so only the closer copies among them share such a sample.
+Groups that still hold unlike members agree in one more sample each time, so the
+comparisons stay in proportion to the members.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ ROWS = 3
 COUNTERS = 1 << 18
 #: Frequencies below this share of the documents count alike, so the list of weights is bounded.
 RARE = 0.01
+#: Samples of what a text holds beyond its hub.  Copies of similarity 0.85 among texts of 0.75 share
+#: a quarter of that, and all samples miss such a pair once in 10,000.
+SAMPLES = 32
 
 _random = np.random.default_rng(5)
 _DRAWS = 1 << 16
@@ -42,6 +47,7 @@ _SCALE = _random.gamma(2, 1, _DRAWS).astype(np.float32)
 _LOG_C = np.log(_random.gamma(2, 1, _DRAWS)).astype(np.float32)
 _OFFSET = _random.random(_DRAWS).astype(np.float32)
 _FACTORS = _random.integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FRESH = _random.integers(1 << 62, size=SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP_ROWS = 1 << 13  # shingles sampled at once
 
 
@@ -130,18 +136,30 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(signed, f"doc_id {id_type}, content binary, bands array<bigint>")
 
 
-def _similarities(pairs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """The pairs (``a``, ``b`` with ``text_a``, ``text_b``) that are alike, with their similarity.
+def _minima(shingles: np.ndarray) -> np.ndarray:
+    """One sample by each factor of ``_FRESH``: the smallest hash, without its highest bits, which are mostly zero."""
+    best = np.full(SAMPLES, np.iinfo(np.uint64).max)
+    for k in range(0, len(shingles), _STEP_ROWS):
+        best = np.minimum(best, mixed(shingles[k : k + _STEP_ROWS, None] * _FRESH).min(axis=0))
+    return best.astype(np.uint32).view(np.int32)
+
+
+def _compared(pairs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """The pairs of member ``a`` and hub ``b`` (with ``text_a``, ``text_b``), their ``similarity`` and the member's ``samples``.
+
+    The similarity is the weighted Jaccard similarity, or the plain one where that
+    is higher: edits that hit rare words alone must not part two copies.
 
-    It is the weighted Jaccard similarity, or the plain one where that is higher:
-    edits that hit rare words alone must not part two copies.
+    The first SAMPLES samples are of the shingles that the hub lacks.  Two parts of
+    a longer hub may have none of those, so an unlike member that is shorter than
+    its hub has its bands as further samples.  Missing ones are null.
     """
     shared = pairs.sparkSession.sparkContext.broadcast(weights)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text_a"):
             hubs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-            found = []
+            found, samples = [], []
             for row, (own, counts) in enumerate(_shingle_sets(batch.column("text_a"))):
                 hub = batch.column("b")[row].as_py()
                 if hub not in hubs:
@@ -153,15 +171,20 @@ def _similarities(pairs: DataFrame, weights: np.ndarray, threshold: float) -> Da
                 total = float((shared.value[_counter(own)] * counts).sum() + (shared.value[_counter(other)] * other_counts).sum())
                 plain = len(common) / (len(own) + len(other) - len(common))
                 found.append(max(both / (total - both), plain))
-            found = np.array(found)
-            near = np.flatnonzero(found >= threshold)
+                beyond = np.delete(own, i)
+                own_samples = [None] * (SAMPLES + BANDS)
+                if len(beyond):
+                    own_samples[:SAMPLES] = _minima(beyond).tolist()
+                if found[-1] < threshold and len(own) < len(other):
+                    own_samples[SAMPLES:] = (_bands(own, shared.value[_counter(own)] * counts) >> 32).tolist()
+                samples.append(own_samples)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a").take(pa.array(near)), batch.column("b").take(pa.array(near)), pa.array(found[near])],
-                names=["a", "b", "similarity"],
+                [batch.column("a"), batch.column("b"), pa.array(found, pa.float64()), pa.array(samples, pa.list_(pa.int32()))],
+                names=["a", "b", "similarity", "samples"],
             )
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compared, f"a {kind}, b {kind}, similarity double")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compared, f"a {kind}, b {kind}, similarity double, samples array<int>")
 
 
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -172,31 +195,49 @@ def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 def near_duplicate_links(docs: DataFrame, members: DataFrame, weights: np.ndarray, root: str, threshold: float) -> DataFrame:
     """Links between ``members`` (``doc_id``, ``bands``) whose texts are alike: ``a``, ``b``, ``similarity``."""
     spark = docs.sparkSession
-    buckets = members.select("doc_id", "bands", F.posexplode("bands").alias("band", "value"))
-    sizes = buckets.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
-    shared = buckets.join(sizes, ["band", "value"])
-    central = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    left = _written(spark, shared.drop("size").join(central, "doc_id"), f"{root}/buckets-0")
+    buckets = members.select("doc_id", F.posexplode("bands").alias("band", "value"))
+    buckets = buckets.select("doc_id", F.xxhash64("band", "value").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = _written(spark, buckets.join(sizes, "bucket"), f"{root}/buckets")
+    central = _written(spark, shared.groupBy("doc_id").agg(F.sum("size").alias("weight")), f"{root}/central")
     texts = docs.select("doc_id", "text")
-    id_type = members.schema["doc_id"].dataType.simpleString()
-    links = spark.createDataFrame([], f"a {id_type}, b {id_type}, similarity double")
-    for step in range(BANDS):
-        hubs = left.groupBy("band", "value").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("hub"), F.count("*").alias("size"))
-        met = left.join(hubs.where("size > 1").drop("size"), ["band", "value"]).where("doc_id <> hub")
-        pairs = _written(spark, met.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), f"{root}/pairs-{step}")
-        if pairs.isEmpty():
-            break
+
+    def compare(groups: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+        """Every member of a ``bucket`` with its hub ``b``, and the compared pairs."""
+        hubs = groups.join(central, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("b"), F.count("*").alias("size"))
+        met = groups.join(hubs.where("size > 1").drop("size"), "bucket").where("doc_id <> b").withColumnRenamed("doc_id", "a")
+        pairs = _written(spark, met.select("a", "b").distinct(), f"{root}/pairs-{step}")
         with_texts = (
             pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         )
-        near = _written(spark, _similarities(with_texts, weights, threshold), f"{root}/links-{step}")
-        links = links.unionAll(near)
-        unlike = met.join(near, (met["doc_id"] == near["a"]) & (met["hub"] == near["b"]), "left_anti")
-        another = F.element_at("bands", F.pmod(F.col("band") + F.lit(step + 1), F.lit(BANDS)) + 1)
-        finer = unlike.select("doc_id", "bands", "band", F.xxhash64("value", another).alias("value"), "weight")
-        left = _written(spark, finer, f"{root}/buckets-{step + 1}")
-    return links.distinct()
+        return met, _written(spark, _compared(with_texts, weights, threshold), f"{root}/compared-{step}")
+
+    unlike = F.max(F.col("similarity") < threshold)
+    _, first = compare(shared.select("doc_id", "bucket"), 0)
+    links = first.select("a", "b", "similarity")
+    # Members that are all like their hub are linked through it already.
+    mixed_hubs = first.groupBy("b").agg(F.count("*").alias("n"), unlike.alias("unlike")).where("n > 1 and unlike").select("b")
+    again = first.join(mixed_hubs, "b").select(F.col("a").alias("doc_id"), F.col("b").alias("first_hub"), F.posexplode("samples").alias("place", "sample"))
+    left = again.where("sample is not null").select("doc_id", "first_hub", "place", F.xxhash64("first_hub", "place", "sample").alias("bucket"))
+    several = left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    left = _written(spark, left.join(several, "bucket"), f"{root}/left-1")
+    samples = first.select(F.col("a").alias("doc_id"), F.col("b").alias("first_hub"), "samples")
+    for step in range(1, SAMPLES):
+        if left.isEmpty():
+            break
+        met, compared = compare(left, step)
+        links = links.unionAll(compared.select("a", "b", "similarity"))
+        met = met.join(compared.select("a", "b", "similarity"), ["a", "b"])
+        open_buckets = met.groupBy("bucket").agg(F.count("*").alias("n"), unlike.alias("unlike")).where("n > 1 and unlike").select("bucket")
+        another = F.when(F.col("place") < SAMPLES, F.pmod(F.col("place") + step, F.lit(SAMPLES))).otherwise(
+            SAMPLES + F.pmod(F.col("place") + step - SAMPLES, F.lit(BANDS))
+        )
+        finer = met.join(open_buckets, "bucket").withColumnRenamed("a", "doc_id").join(samples, ["doc_id", "first_hub"])
+        finer = finer.select("doc_id", "first_hub", "place", F.xxhash64("bucket", F.get("samples", another)).alias("bucket"))
+        left = _written(spark, finer, f"{root}/left-{step + 1}")
+    near = links.where(F.col("similarity") >= threshold)
+    return near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("similarity").alias("similarity"))
 
 
 def near_duplicate_classes(

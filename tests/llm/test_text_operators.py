@@ -84,6 +84,17 @@ def test_near_copies_share_a_class(spark, scratch):
     assert all(found[k] == k for k in (50, 51, 900, 901, 902)) and None not in found
 
 
+def test_near_copies_are_found_among_texts_of_one_template(spark, scratch):
+    # Every text is 75 % like the others; each even one has a copy that is about 85 % like it.
+    template, rows = sentence(7, 258), []
+    for k in range(0, 240, 2):
+        text = f"{template} {sentence(1000 + k, 42)}"
+        rows += [(k, text), (k + 1, f"{text.rsplit(' ', 24)[0]} {sentence(2000 + k, 24)}")]
+    docs = spark.createDataFrame([(*r, None, None) for r in rows], SCHEMA)
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs, scratch).collect()}
+    assert found == {k: k - k % 2 for k in range(240)}
+
+
 def test_samples_agree_as_often_as_sets_are_alike():
     pick = np.random.default_rng(1)
     agree, expected = [], []
