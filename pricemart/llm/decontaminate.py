@@ -4,7 +4,9 @@ Test items are grouped by size.  For each group, documents are cut into
 overlapping windows about twice the group's largest item, so an item always
 lies whole in some window and makes up a fair share of it.  A window whose
 MinHash signature agrees with an item's in one place is a candidate; the share
-of the item's shingles that the document really holds decides.
+of the item's shingles that the document really holds decides.  The shortest items
+would be lost in any window: all their shingles are looked up instead, and an item
+too short for a shingle is looked up as a run of whole words.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.shingles import chunks, shingle_hashes, word_hashes
+from pricemart.llm.shingles import SHINGLE_WORDS, chunks, shingle_hashes, word_hashes
 
 CONTAINMENT = 0.8
-#: Hash functions of a signature.  An item of 80 % containment that fills a third of its window is missed once in 2**17.
+#: Hash functions of a signature.  An item fills at least a quarter of its window, so a whole copy is missed at most once in 10,000.
 HASHES = 32
-#: Smallest size group, in shingles; each further group is twice as large.
+#: Items of up to so many shingles are looked up by each shingle; each size group above is twice as large.
 SMALLEST = 16
 #: Test items searched in one pass; more items take more passes over the documents.
 ITEMS_PER_PASS = 20_000
@@ -39,16 +41,28 @@ class ItemIndex:
 
     def __init__(self, ids: list, texts: list[str]):
         words, at = word_hashes(pa.array(texts, pa.string()))
+        sizes = np.minimum(np.diff(at), SHINGLE_WORDS)
         shingles, at = shingle_hashes(words, at)
         self.ids = ids
+        self.words = sizes
         self.shingles = [np.unique(shingles[a:b]) for a, b in zip(at, at[1:])]
         groups: dict[int, list[int]] = {}
         for i, item in enumerate(self.shingles):
             if len(item):
                 length = int(at[i + 1] - at[i])
                 groups.setdefault(max(0, (length - 1) // SMALLEST).bit_length(), []).append(i)
+        short: dict[int, list[int]] = {}
+        for i in groups.pop(0, []):
+            short.setdefault(int(sizes[i]), []).append(i)
+        self.short = {size: self._sorted_runs(items) for size, items in short.items()}
         self.groups = {g: self._signatures(items) for g, items in sorted(groups.items())}
 
+    def _sorted_runs(self, items: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """All shingles of the items, sorted, and the item of each."""
+        runs = np.concatenate([self.shingles[i] for i in items])
+        order = np.argsort(runs, kind="stable")
+        return runs[order], np.repeat(items, [len(self.shingles[i]) for i in items])[order]
+
     def _signatures(self, items: list[int]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each hash function: the items' sorted minima, the items in that order, and a bitmap of the minima."""
         out = []
@@ -93,6 +107,20 @@ def _candidates(index: ItemIndex, shingles: np.ndarray, at: np.ndarray) -> set[t
     return found
 
 
+def _short_candidates(index: ItemIndex, words: np.ndarray, at: np.ndarray) -> set[tuple[int, int]]:
+    """Pairs of text and short item that have a shingle, or the item's whole run of fewer words, in common."""
+    found: set[tuple[int, int]] = set()
+    for size, (values, items) in index.short.items():
+        runs, starts = shingle_hashes(words, at, size)
+        left = np.searchsorted(values, runs)
+        hits = np.flatnonzero(values[np.minimum(left, len(values) - 1)] == runs)
+        right = np.searchsorted(values, runs[hits], "right")
+        text = np.searchsorted(starts, hits, "right") - 1
+        for t, a, b in set(zip(text.tolist(), left[hits].tolist(), right.tolist())):
+            found.update((t, int(i)) for i in items[a:b])
+    return found
+
+
 def _search(docs: DataFrame, ids: list, texts: list[str], item_type: str, threshold: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(ids, texts))
 
@@ -100,10 +128,14 @@ def _search(docs: DataFrame, ids: list, texts: list[str], item_type: str, thresh
         index = shared.value
         for batch in chunks(batches, "text"):
             words, at = word_hashes(batch.column("text"))
+            short = _short_candidates(index, words, at)
             shingles, at = shingle_hashes(words, at)
             rows = []
             own = (None, None)
-            for text, item in sorted(_candidates(index, shingles, at)):
+            for text, item in sorted(_candidates(index, shingles, at) | short):
+                if index.words[item] < SHINGLE_WORDS:  # found as a whole
+                    rows.append((text, index.ids[item], 1.0))
+                    continue
                 if own[0] != text:
                     own = (text, np.unique(shingles[at[text] : at[text + 1]]))
                 wanted = index.shingles[item]
@@ -136,7 +168,7 @@ def find_test_items(
     """One row per document and test item it holds: ``doc_id``, ``item_id`` and ``containment``.
 
     An item is held if at least ``threshold`` of its distinct five-word shingles
-    occur in the document.  Null, empty and wordless texts match nothing.
+    occur in the document; one of fewer words is held if they stand there in a row.  Null, empty and wordless texts match nothing.
     Repeated rows repeat their matches.  Empty tables give an empty result.  Items
     are searched in blocks of ``per_pass``, so only a block is ever broadcast.
     """

@@ -122,11 +122,18 @@ def test_items_are_found_inside_long_documents(spark):
     table = spark.createDataFrame(items, "item_id long, text string")
     for per_pass in (1, 1000):
         found = {(r.doc_id, r.item_id) for r in decontaminate.find_test_items(docs, table, per_pass=per_pass).collect()}
-        assert found == {(1, 1), (1, 2), (4, 3), (5, 2)}
-    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, table).collect()} == {2, 3, 900, 901, 902, None}
+        assert found == {(1, 1), (1, 2), (3, 3), (4, 3), (5, 2)}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, table).collect()} == {2, 900, 901, 902, None}
     assert decontaminate.find_test_items(docs, table.limit(0)).count() == 0
 
 
+def test_the_shortest_items_are_found_inside_longer_documents(spark):
+    items = [(k, sentence(3000 + k, 1 + k % 9 if k % 9 else 3)) for k in range(90)]
+    rows = [(k, f"{sentence(k, 70)} {text} {sentence(k + 500, 70)}", None, None) for k, text in items]
+    found = decontaminate.find_test_items(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(90)}
+
+
 def test_language_is_predicted_for_unseen_texts(spark):
     # Two invented languages with different letters.
     word = lambda pick, letters: "".join(pick.choice(letters) for _ in range(5))
