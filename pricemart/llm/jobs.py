@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import bpe, decontaminate, exact_dedup, katz, language_id, near_dedup, privacy, sharding, warc
+from pricemart.llm import bpe, decontaminate, exact_dedup, infilling, katz, language_id, near_dedup, privacy, sharding, warc
 from pricemart.plans.workdir import run_dir
 
 
@@ -107,3 +107,17 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0).alias("held_out")
     )
     return katz.score_documents(docs, run_dir(spark, "language-model"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves the middle of most documents to their end and puts the texts together again."""
+    docs = infilling.fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
