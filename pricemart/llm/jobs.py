@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import bpe, decontaminate, exact_dedup, infilling, katz, language_id, near_dedup, privacy, sharding, warc
+from pricemart.llm import bpe, decontaminate, divergence, exact_dedup, infilling, katz, language_id, near_dedup, privacy, sharding, warc
 from pricemart.plans.workdir import run_dir
 
 
@@ -121,3 +121,8 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infilling.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"), run_dir(spark, "source-gaps"))
