@@ -13,93 +13,168 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricemart.llm.shingles import chunks, text_bytes
+
 #: Probabilities are whole numbers of this part.
 PARTS = 1_000_000_000
-#: Counted postings (a term of one source) that a task holds before it hands on a run.
-RUN_POSTINGS = 400_000
+#: Words that a task holds before it hands on a run.
+RUN_WORDS = 3_000_000
 #: Sources whose pairs a task sums up at once.
 SOURCES = 1024
 
 #: Letters A to Z in lower case and every byte of other alphabets; all else separates terms.
-_TERM_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
+_TERM_BYTES = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 0 for b in range(256)], np.uint8)
 
-_RUNS = "lang string, shard int, terms array<string>, sources array<string>, counts array<bigint>, documents array<bigint>"
+#: Row of a run: one language's terms of one shard.  ``sizes`` counts each term's sources and ``documents`` its documents.
+_RUNS = "lang string, shard int, terms array<binary>, documents array<bigint>, sizes array<bigint>, sources array<string>, counts array<bigint>"
 _FREQUENCIES = "lang string, term string, total bigint, postings array<struct<source: string, n: bigint>>"
 _PAIRS = "lang string, source string, item string, value bigint"
 
 
-def _run(counts: dict, documents: dict, shards: int) -> Iterator[pa.RecordBatch]:
-    """The counted postings, one row per language and shard, each sorted by term and source."""
-    for lang in sorted({lang for lang, _ in counts}):
-        rows = defaultdict(list)
-        for key in sorted(k for k in counts if k[0] == lang):
-            held = documents[key]
-            for term, n in counts[key].items():
-                rows[zlib.crc32(term) % shards].append((term, key[1], n, held[term]))
-        for shard, postings in rows.items():
-            postings.sort(key=itemgetter(0, 1))
-            columns = [[list(column)] for column in zip(*postings)]
-            terms = pa.array(columns[0], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.array([shard], pa.int32()), terms, *map(pa.array, columns[1:])],
-                names=["lang", "shard", "terms", "sources", "counts", "documents"],
-            )
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms in order, and how many each text has."""
+    data, at = text_bytes(texts)
+    data = _TERM_BYTES[data]
+    inside = np.concatenate([[False], data > 0, [False]])
+    edge = inside[1:] != inside[:-1]
+    edge[at] = True
+    cuts = np.flatnonzero(edge)
+    begins = inside[1:][cuts]
+    start, end = cuts[begins], cuts[np.flatnonzero(begins) + 1]
+    offsets = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int32)
+    terms = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[data > 0])])
+    return terms, np.diff(np.searchsorted(start, at))
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where the rows of sorted keys change."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def _lists(values: pa.Array, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
+
+
+def _run(words: list[pa.Array], sizes: list[np.ndarray], groups: list[tuple[str, str]], shards: int) -> pa.RecordBatch:
+    """The counts of all ``words``; ``sizes`` and ``groups`` (language and source) are those of each text."""
+    encoded = pa.chunked_array(words, pa.binary()).combine_chunks().dictionary_encode()
+    term, vocabulary = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+    rank = np.empty(len(vocabulary), np.int64)
+    by_term = pc.array_sort_indices(vocabulary).to_numpy()
+    rank[by_term] = np.arange(len(rank))
+    vocabulary = vocabulary.take(pa.array(by_term))
+    names = sorted(set(groups))
+    langs = sorted({lang for lang, _ in names})
+    place = {name: k for k, name in enumerate(names)}
+    group = np.fromiter(map(place.__getitem__, groups), np.int64, len(groups))
+    lang = np.array([langs.index(name) for name, _ in names])
+    size = np.concatenate(sizes)
+
+    width = max(1, len(rank))
+    posting, count = np.unique(np.repeat(group, size) * width + rank[term], return_counts=True)
+    in_text = np.sort(np.repeat(np.arange(len(size)), size) * width + rank[term])
+    in_text = in_text[_starts(in_text)]
+    held, documents = np.unique(lang[group[in_text // width]] * width + in_text % width, return_counts=True)
+
+    source, term = np.divmod(posting, width)
+    shard = np.fromiter((zlib.crc32(t) % shards for t in vocabulary.to_pylist()), np.int64, len(vocabulary))
+    order = np.lexsort((source, term, shard[term], lang[source]))
+    source, term, count = source[order], term[order], count[order]
+    own_lang, own_shard = lang[source], shard[term]
+    of_term = _starts(own_lang, term)
+    of_row = _starts(own_lang[of_term], own_shard[of_term])
+    first = of_term[of_row]
+    documents = documents[np.searchsorted(held, own_lang[of_term] * width + term[of_term])]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(langs, pa.string()).take(pa.array(own_lang[first])),
+            pa.array(own_shard[first], pa.int32()),
+            _lists(vocabulary.take(pa.array(term[of_term])), of_row),
+            _lists(pa.array(documents), of_row),
+            _lists(pa.array(np.diff(np.append(of_term, len(term)))), of_row),
+            _lists(pa.array([name for _, name in names], pa.string()).take(pa.array(source)), first),
+            _lists(pa.array(count), first),
+        ],
+        names=["lang", "shard", "terms", "documents", "sizes", "sources", "counts"],
+    )
 
 
 def sorted_runs(docs: DataFrame, shards: int) -> DataFrame:
     """Runs of the term counts of ``lang``, ``source`` and ``text``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, documents, held = defaultdict(Counter), defaultdict(Counter), 0
-        for batch in batches:
-            for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text"))):
-                key = lang.as_py(), source.as_py()
-                terms = text.as_py().encode().translate(_TERM_BYTES).split()
-                held -= len(counts[key])
-                counts[key].update(terms)
-                documents[key].update(set(terms))
-                held += len(counts[key])
-                if held > RUN_POSTINGS:
-                    yield from _run(counts, documents, shards)
-                    counts.clear(), documents.clear()
-                    held = 0
-        yield from _run(counts, documents, shards)
+        words, sizes, groups, held = [], [], [], 0
+        for batch in chunks(batches, "text"):
+            terms, size = _terms(batch.column("text"))
+            words.append(terms)
+            sizes.append(size)
+            groups += zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+            held += len(terms)
+            if held > RUN_WORDS:
+                yield _run(words, sizes, groups, shards)
+                words, sizes, groups, held = [], [], [], 0
+        if held:
+            yield _run(words, sizes, groups, shards)
 
     return docs.select("lang", "source", "text").mapInArrow(counted, _RUNS)
 
 
+def _merged(lang: str, runs: list[tuple], min_documents: int) -> pa.RecordBatch:
+    """The terms of one shard in at least ``min_documents`` documents, with their sources."""
+    columns = list(zip(*runs))
+    terms, documents, sizes = ([c.values for c in column] for column in columns[:3])
+    before = np.cumsum([0] + [len(c.values) for c in columns[3]])
+    first = [before[k] + np.cumsum(size.to_numpy()) - size.to_numpy() for k, size in enumerate(sizes)]
+    rows = (zip(t.to_pylist(), d.to_pylist(), f.tolist(), s.to_pylist()) for t, d, f, s in zip(terms, documents, first, sizes))
+    kept, number, start, size = [], [], [], []
+    for term, own in groupby(heapq.merge(*rows), itemgetter(0)):
+        _, held, at, long = zip(*own)
+        if sum(held) >= min_documents:
+            number += [len(kept)] * len(at)
+            kept.append(term)
+            start += at
+            size += long
+
+    size = np.array(size, np.int64)
+    places = np.repeat(np.array(start, np.int64) - np.cumsum(size) + size, size) + np.arange(size.sum())
+    sources = pa.concat_arrays([c.values for c in columns[3]]).take(pa.array(places)).dictionary_encode()
+    counts = np.concatenate([c.values.to_numpy() for c in columns[4]])[places]
+    number, source = np.repeat(np.array(number, np.int64), size), sources.indices.to_numpy()
+    order = np.lexsort((source, number))
+    number, source, counts = number[order], source[order], counts[order]
+    posting = _starts(number, source)
+    counts = np.add.reduceat(counts, posting) if len(posting) else counts
+    of_term = _starts(number[posting])
+    postings = pa.StructArray.from_arrays([sources.dictionary.take(pa.array(source[posting])), pa.array(counts)], names=["source", "n"])
+    totals = np.add.reduceat(counts, of_term) if len(of_term) else counts
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(kept), pa.string()), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(totals), _lists(postings, of_term)],
+        names=["lang", "term", "total", "postings"],
+    )
+
+
 def term_frequencies(runs: DataFrame, min_documents: int) -> DataFrame:
     """Each term's count in every source, for the terms in at least ``min_documents`` documents of their language."""
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         for (lang, _), shard in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
-            postings = heapq.merge(*(zip(*(c.values.to_pylist() for c in row[2:])) for row in shard), key=itemgetter(0, 1))
-            terms, totals, lists = [], [], []
-            for term, own in groupby(postings, itemgetter(0)):
-                by_source, documents = Counter(), 0
-                for _, source, n, held in own:
-                    by_source[source] += n
-                    documents += held
-                if documents >= min_documents:
-                    terms.append(term)
-                    totals.append(by_source.total())
-                    lists.append([{"source": s, "n": n} for s, n in by_source.items()])
-            kind = pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(terms), pa.string()), pa.array(terms, pa.string()), pa.array(totals, pa.int64()), pa.array(lists, kind)],
-                names=["lang", "term", "total", "postings"],
-            )
+            yield _merged(lang, [row[2:] for row in shard], min_documents)
 
     return runs.repartition("lang", "shard").sortWithinPartitions("lang", "shard").mapInArrow(merged, _FREQUENCIES)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricemart.llm.shingles import chunks
+from pricemart.llm.shingles import chunks, text_bytes
 
 #: Classes of bytes: later bytes of a character, letters after a letter, first letters, other characters.
 TAIL, INNER, FIRST, OTHER = range(4)
@@ -81,11 +81,7 @@ def _classes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _cut(texts: pa.Array, one: np.ndarray, two: np.ndarray, units: tuple[int, ...]) -> list[np.ndarray]:
     """Per text: its units, both cuts in bytes, and the code points of prefix and middle."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, raw = texts.buffers()
-    at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(raw, np.uint8)[at[0] : at[-1]] if raw is not None else np.empty(0, np.uint8)
-    at = at - at[0]
+    data, at = text_bytes(texts)
     start, end = at[:-1], at[1:]
     matrix = WaveletMatrix(_classes(data, start))
     base = matrix.count(units, start)

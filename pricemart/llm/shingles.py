@@ -44,7 +44,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and the offsets of its texts in them."""
     wide = pa.types.is_large_string(texts.type)
     _, offsets, data = texts.buffers()
@@ -61,7 +61,7 @@ def word_hashes(
 
     ``word_byte`` tells for each byte whether it belongs to a word.
     """
-    data, at = _buffer(lowered(pc.fill_null(texts, "")))
+    data, at = text_bytes(lowered(pc.fill_null(texts, "")))
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(at), np.int64)
     inside = word_byte[data]

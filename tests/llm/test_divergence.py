@@ -43,17 +43,17 @@ def expected(rows, min_documents, top):
 
 def test_values_and_ranks_equal_plain_counting(spark, monkeypatch):
     pick = random.Random(8)
-    words = ["über", "Zoë", "naïve", "中文", *("w" + "abcdefghij"[k % 10] * (1 + k // 10) for k in range(60))]
+    vocabulary = ["über", "Zoë", "naïve", "中文", *("w" + "abcdefghij"[k % 10] * (1 + k // 10) for k in range(60))]
     rows = []
     for k in range(400):
         source = "hot" if k % 3 == 0 else f"s{pick.randrange(6)}"
         length = pick.randrange(30)
-        text = " -7_".join(words[min(int(pick.expovariate(0.08)), 63)].upper() if pick.random() < 0.2 else pick.choice(words) for _ in range(length))
+        text = " -7_".join(vocabulary[min(int(pick.expovariate(0.08)), 63)].upper() if pick.random() < 0.2 else pick.choice(vocabulary) for _ in range(length))
         rows.append((k, text, pick.choice(["en", "de", None]), source, k))
     rows += [(900, None, "en", None, 0), (901, "", "fr", "alone", 0), (902, "12 34", "fr", "other", 0), (903, "rare", "fr", "other", 0), rows[5], rows[5]]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    for postings, sources in ((400_000, 1024), (50, 2)):  # one run a task, then many runs and blocks of pairs
-        monkeypatch.setattr(divergence, "RUN_POSTINGS", postings)
+    for words, sources in ((3_000_000, 1024), (50, 2)):  # one run a task, then many runs and blocks of pairs
+        monkeypatch.setattr(divergence, "RUN_WORDS", words)
         monkeypatch.setattr(divergence, "SOURCES", sources)
         found = divergence.audit_sources(docs, run_dir(spark, "test"), min_documents=5, top=4)
         assert found.columns == ["lang", "source", "part", "item", "value", "rank"]
