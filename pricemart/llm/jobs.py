@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import bpe, decontaminate, divergence, exact_dedup, infilling, katz, language_id, near_dedup, privacy, sharding, warc
+from pricemart.llm import bpe, decontaminate, divergence, exact_dedup, infilling, katz, language_id, near_dedup, privacy, sharding, similarity_join, warc
 from pricemart.plans.workdir import run_dir
 
 
@@ -126,3 +126,8 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and by which words."""
     return divergence.audit_sources(_table(spark, data_dir, "documents"), run_dir(spark, "source-gaps"))
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group that every document belongs to through texts that share four fifths of their shingles."""
+    return similarity_join.linked_components(_table(spark, data_dir, "documents"), run_dir(spark, "similarity-join"))
