@@ -32,8 +32,10 @@ from pricemart.llm.shingles import chunks, mixed, shingle_hashes, word_hashes
 
 #: Counters of how many documents hold a shingle.
 COUNTERS = 1 << 18
-#: Columns to which the n-grams of a row are hashed for the bound.
+#: Columns to which the n-grams of a row are hashed for the bound; longer rows have up to twice as many as fit their size.
 BITS = 1024
+#: Up to so many pairs (16 MB) their ids are broadcast to pick out the texts; more are joined by a shuffle.
+BROADCAST_PAIRS = 1_000_000
 #: Rows on each side of a block.
 BLOCK = 2000
 
@@ -52,6 +54,20 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
+def _odd_counts(spread: np.ndarray) -> bytes:
+    """One bit per hashed column: whether an odd number of n-grams falls there."""
+    width = BITS
+    while 2 * width < len(spread):
+        width *= 2
+    odd = np.bincount((spread % np.uint64(width)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _folded(bits: bytes, size: int) -> np.ndarray:
+    """The same bits for fewer columns, in ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def frequent_counters(docs: DataFrame) -> np.ndarray:
     """For every counter, the documents that hold its shingles, where they stand out in a task; 0 otherwise.
 
@@ -84,8 +100,7 @@ def incidence(docs: DataFrame) -> DataFrame:
                 contents.append(own.sum(dtype=np.uint64).tobytes() + spread.sum(dtype=np.uint64).tobytes() if len(own) else None)
                 order = np.lexsort((spread, shared.value[_counter(own)]))[: len(own) // 5 + 1]
                 rarest.append(own[order].view(np.int64))
-                odd = np.bincount((spread % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)).tobytes())
+                bits.append(_odd_counts(spread))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(rarest, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
                 names=["doc_id", "n_shingles", "content", "rarest", "bits"],
@@ -95,10 +110,31 @@ def incidence(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(rows, f"doc_id {kind}, n_shingles long, content binary, rarest array<bigint>, bits binary")
 
 
+def _possible(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that their sizes and hashed counts allow to be linked, as for blocks but with all columns."""
+    sizes = members.select("doc_id", "n_shingles", "bits")
+    alike = 9 * F.least("size_a", "size_b") >= 4 * (F.col("size_a") + F.col("size_b"))
+    near = pairs.join(sizes.select("doc_id", "n_shingles").toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b", "bits_b"), "b").where(alike)
+    near = near.join(sizes.select("doc_id", "bits").toDF("a", "bits_a"), "a")
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outside = []
+            for one, two in zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist()):
+                width = min(len(one), len(two))
+                outside.append(int(np.bitwise_count(_folded(one, width) ^ _folded(two, width)).sum()))
+            both = pc.add(batch.column("size_a"), batch.column("size_b")).to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(9 * np.array(outside, np.int64) <= both))
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    return near.select("a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(possible, f"a {kind}, b {kind}")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose common shingles are at least four fifths of all that they hold."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids) if pairs.count() <= BROADCAST_PAIRS else ids, "doc_id", "left_semi")
     # The texts of ``b``, which may be in many pairs, come first: that join deals out rows without any text.
-    texts = docs.select("doc_id", "text")
     whole = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +177,7 @@ def _open_pairs(columns: DataFrame) -> DataFrame:
             _, _, _, side, ids, component, size, bits = zip(*cell)
             side, size = np.array(side), np.array(size)
             component = np.unique(component, return_inverse=True)[1]
-            odd = np.unpackbits(np.frombuffer(b"".join(bits), np.uint8)).reshape(len(ids), BITS).astype(np.float32)
+            odd = np.unpackbits(np.concatenate([_folded(own, BITS // 8) for own in bits]).view(np.uint8)).reshape(len(ids), BITS).astype(np.float32)
             i, j = np.flatnonzero(side == low), np.flatnonzero(side == high)
             outside = odd[i].sum(1)[:, None] + odd[j].sum(1) - 2 * (odd[i] @ odd[j].T)
             both = size[i][:, None] + size[j]
@@ -180,13 +216,15 @@ def linked_components(docs: DataFrame, root: str, id_column: str = "doc_id", tex
     weighted = columns.join(central, "doc_id")
     hubs = weighted.groupBy("shingle").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("b"))
     columns = written(columns.join(hubs, "shingle").where("doc_id <> b"), "rows")
-    links = written(_linked(columns.select(F.col("doc_id").alias("a"), "b").distinct(), rows), "links-to-centres")
+    pairs = written(_possible(columns.select(F.col("doc_id").alias("a"), "b").distinct(), members), "pairs-with-centres")
+    links = written(_linked(pairs, rows), "links-to-centres")
 
     found = connected_components(links, f"{root}/components").withColumnRenamed("node", "doc_id")
     placed = columns.where("rows > 2").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     unlike = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
     left = placed.join(unlike, "shingle").join(members.select("doc_id", "n_shingles", "bits"), "doc_id")
-    more = written(_linked(_open_pairs(left), rows), "links-between-rows")
+    pairs = written(_possible(_open_pairs(left), members), "pairs-of-rows")
+    more = written(_linked(pairs, rows), "links-between-rows")
 
     found = connected_components(links.unionAll(more), f"{root}/all-components")
     classes = members.select("content", "doc_id").join(found, members["doc_id"] == found["node"], "left")
