@@ -19,8 +19,12 @@ def json_array_size(text: str | Column) -> Column:
     array, so it cannot tell arrays from objects; this can.
     """
     c = _col(text)
-    # The parser stops at the array's end, so text after it is looked for separately.
-    return F.when(F.endswith(F.rtrim(c, F.lit(" \t\r\n")), F.lit("]")), F.json_array_length(c))
+    # The parser stops at the array's end, so text after it is looked for separately: a last "]"
+    # ends the array only if the text does not parse without it.
+    trimmed = F.rtrim(c, F.lit(" \t\r\n"))
+    size = F.json_array_length(c)
+    surplus = trimmed.rlike(r"\]\s*\]$") & F.json_array_length(F.substr(trimmed, F.lit(1), F.length(trimmed) - 1)).isNotNull()
+    return F.when(F.endswith(trimmed, F.lit("]")) & ~surplus, size)
 
 
 def is_json_array(text: str | Column) -> Column:
@@ -51,6 +55,11 @@ def result_value_text(result: Column) -> Column:
     return first_value(F.get(result["series"], 0)["serie"])
 
 
+def has_result_value(result: Column) -> Column:
+    """Whether the first series of one result has any entry."""
+    return F.coalesce(F.size(F.get(result["series"], 0)["serie"]) > 0, F.lit(False))
+
+
 def lenient_number(text: str | Column) -> Column:
     """Value text to a decimal; '...', '-', 'X', empty text and NaN become NULL."""
     return _col(text).try_cast(VALUE_TYPE)

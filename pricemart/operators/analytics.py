@@ -417,7 +417,7 @@ def category_tree(categories: DataFrame) -> DataFrame:
     rank = F.struct(F.coalesce(F.length("code"), F.lit(0)), -F.col("candidate"))
     parents = below.join(above, ["level", "code"]).groupBy("category_id").agg(F.max_by("candidate", rank).alias("parent_id"))
     top = above.where("level = 0").agg(F.max_by("candidate", rank).alias("parent_id")).where("parent_id IS NOT NULL")
-    first = nodes.where("level = 1").select("category_id", F.lit(0).alias("level"))
+    first = nodes.where("level = 1 AND code IS NOT NULL").select("category_id", F.lit(0).alias("level"))
     parents = parents.unionAll(first.join(top.withColumn("level", F.lit(0)), "level").select("category_id", "parent_id"))
     tree = nodes.join(parents, "category_id", "left")
     children = parents.groupBy(F.col("parent_id").alias("category_id")).agg(F.count("*").alias("children"))

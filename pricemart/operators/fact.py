@@ -7,7 +7,8 @@ row per (month_id, city_id, category_id) and one column per used variable,
 the average of that variable's numeric values rounded half up to six places.
 
 A period is rejected whole when any used row's JSON does not parse as an
-array or is empty; a rejected period produces no fact rows.
+array or is empty, or when one of its results has no integer category or no
+value entry; a rejected period produces no fact rows.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ import operator
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import period_date
 from pricemart.functions.json import (
+    has_result_value,
     integer_or_null,
     json_array_size,
     lenient_number,
@@ -33,7 +35,7 @@ from pricemart.schemas import FACT_MEASURES, MEASURE_BY_VARIABLE, MEASURE_TYPE,
 class FactBuild(NamedTuple):
     fact: DataFrame
     rejected: DataFrame  # month_id, reason
-    marked: DataFrame  # every aggregated group with its ``bad`` flag, before rejection
+    marked: DataFrame  # every aggregated group with its ``bad`` flag (from any of its results), before rejection
 
 
 def used_stage(stage: DataFrame, periods: DataFrame | None = None) -> DataFrame:
@@ -43,12 +45,13 @@ def used_stage(stage: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     table; callers that hold the list on the driver filter the scan with a
     literal IN list instead, which prunes a partitioned stage statically.
     """
-    used = stage.where(F.col("aggregate_id").isin(*USED_VARIABLES))
+    used = stage.where(F.col("aggregate_id").isin(*USED_VARIABLES) & F.col("month_id").isNotNull())
     if periods is not None:
         used = used.join(F.broadcast(periods.select("month_id").distinct()), "month_id", "left_semi")
     return used
 
 
+REASON = "unusable_results"
 ROW_KEYS = ("month_id", "city_id", "aggregate_id")
 
 
@@ -75,7 +78,8 @@ def stage_results(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFra
     """One row per result of each staged row; a row whose JSON is bad gives a
     single row with NULL result and ``bad`` set.
 
-    Columns: month_id, city_id, aggregate_id, bad, category_text, value_text.
+    Columns: month_id, city_id, aggregate_id, bad, category_text, value_text,
+    has_value (whether there is a value entry, be it NULL).
     """
     exploded = parse_results(stage, keys).select(
         *keys, "bad", F.explode_outer("results").alias("r")
@@ -85,20 +89,19 @@ def stage_results(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFra
         "bad",
         result_category_text(F.col("r")).alias("category_text"),
         result_value_text(F.col("r")).alias("value_text"),
+        has_result_value(F.col("r")).alias("has_value"),
     )
 
 
-def rejected_periods(stage: DataFrame) -> DataFrame:
-    """Periods holding a used row whose JSON is not a complete non-empty array.
+def unusable() -> Column:
+    """Whether a row of :func:`result_values` rejects its period."""
+    return F.col("bad") | F.col("category_id").isNull() | ~F.col("has_value")
 
-    Uses the streaming array-length check only (no object building).  Jobs
-    that write the build use :func:`rejected_from_marked` instead and read
-    the JSON once.
-    """
-    return (
-        stage.where(F.coalesce(json_array_size("json_data") <= 0, F.lit(True)))
-        .groupBy("month_id")
-        .agg(F.lit("bad_or_empty_json").alias("reason"))
+
+def rejected_periods(stage: DataFrame) -> DataFrame:
+    """Periods holding a used row that cannot be read whole."""
+    return result_values(stage).where(unusable()).groupBy("month_id").agg(
+        F.lit(REASON).alias("reason"), F.max("aggregate_id").alias("groups")
     )
 
 
@@ -110,6 +113,7 @@ def result_values(stage: DataFrame, keys: tuple[str, ...] = ROW_KEYS) -> DataFra
         integer_or_null("category_text").alias("category_id"),
         lenient_number("value_text").alias("value"),
         "value_text",
+        "has_value",
     )
 
 
@@ -141,25 +145,31 @@ def build_fact(
     parsed = used if cities is None else used.join(cities.select("city_id").distinct(), "city_id", "left_semi")
     values = result_values(parsed)
     keys = ["month_id", "city_id", "category_id"]
-    marked = values.groupBy(*keys).agg(F.max("bad").alias("bad"), *measure_averages())
-    rejected = rejected_periods(used)
+    marked = values.groupBy(*keys).agg(F.max(unusable()).alias("bad"), *measure_averages())
+    rejected = rejected_from_marked(marked) if cities is None else rejected_periods(used)
     return FactBuild(finish_fact(marked, rejected), rejected, marked)
 
 
 def rejected_from_marked(marked: DataFrame) -> DataFrame:
-    """Rejected periods from a stored :attr:`FactBuild.marked` (no JSON read)."""
-    return marked.where("bad").groupBy("month_id").agg(F.lit("bad_or_empty_json").alias("reason"))
+    """Rejected periods from :attr:`FactBuild.marked`.
+
+    ``groups`` takes in every measure, so a lazy fact needs the same columns here
+    and for its rows: Spark then shuffles, and reads the JSON, once for both.
+    """
+    return marked.where("bad").groupBy("month_id").agg(
+        F.lit(REASON).alias("reason"), F.max(F.hash(*FACT_MEASURES)).alias("groups")
+    )
 
 
 def finish_fact(marked: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Fact rows from the marked groups: drop groups of bad rows, groups
-    without a category or without any value, and every rejected period.
+    """Fact rows from the marked groups: drop groups of bad rows (among them those
+    without a category), groups without any value, and every rejected period.
     Rejected periods are bounded by the number of months, so they are
     broadcast."""
     any_value = reduce(operator.or_, [F.col(m).isNotNull() for m in FACT_MEASURES])
     return (
-        marked.where(~F.col("bad") & F.col("category_id").isNotNull() & any_value)
-        .join(F.broadcast(rejected.select("month_id")), "month_id", "left_anti")
+        marked.where(~F.col("bad") & any_value)
+        .join(F.broadcast(rejected.where("groups IS NOT NULL").select("month_id")), "month_id", "left_anti")
         .select(
             "month_id",
             period_date("month_id").alias("month_date"),

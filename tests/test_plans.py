@@ -8,7 +8,10 @@ def plan_of(df) -> str:
 
 
 def test_fact_parses_json_once_before_the_explode(spark, data_dir):
-    plan = plan_of(jobs.Inputs(spark, data_dir).fact)
+    fact = jobs.Inputs(spark, data_dir).fact
+    fact.collect()  # the final plan shows which shuffles were used twice
+    plan = plan_of(fact).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
     assert plan.count("from_json(") == 1
     generate = plan[plan.index("Generate explode"):]
     # Nothing above the explode re-reads the JSON text.
