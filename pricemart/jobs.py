@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import period_range
-from pricemart.operators import analytics, checks, diagnostics, dimensions, series
+from pricemart.operators import analytics, checks, diagnostics, dictionary, dimensions, history, series
 from pricemart.operators.fact import build_fact as build_fact_rows
 from pricemart.operators.fact import fact_of, finish_fact, rejected_from_marked
 from pricemart.operators.stage import STAGE_KEY, current_stage_rows
@@ -26,7 +26,7 @@ from pricemart.schemas import FACT_MEASURES, FIRST_PERIOD, LAST_PERIOD
 from pricemart.sources import feeds as landed
 from pricemart.sources import fetch
 from pricemart.sources.tables import period_scan as scan_periods
-from pricemart.sources.tables import read_table
+from pricemart.sources.tables import read_table, table_path
 
 log = logging.getLogger("pricemart")
 
@@ -60,8 +60,9 @@ def open_warehouse(
     """A fresh warehouse for one run, holding the stored ``tables`` of ``data_dir``."""
     t = Inputs(spark, data_dir)
     wh = Warehouse(spark, run_dir(spark, job))
-    for name in tables:
-        wh.import_table(name, read_table(spark, data_dir, name))
+    with wh.one_version():
+        for name in tables:
+            wh.take_over(name, table_path(data_dir, name))
     return wh, t
 
 
@@ -245,6 +246,15 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("fact")
 
 
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every fact row with the time it was valid, written as a table."""
+    feeds, root = Inputs(spark, data_dir).release_feeds, run_dir(spark, "fact_history")
+    history.landing_facts(feeds).write.parquet(f"{root}/landing_facts")
+    versions = history.fact_versions(feeds, spark.read.parquet(f"{root}/landing_facts"))
+    versions.write.partitionBy("month_id").parquet(f"{root}/fact_history")
+    return spark.read.parquet(f"{root}/fact_history").select(*versions.columns)
+
+
 def fact_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     out = analytics.fact_with_labels(t.fact, t.areas, t.category_dim, t.calendar_days)
@@ -496,6 +506,43 @@ def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.fact
 
 
+def _landed(t: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return t.release_feeds, t.area_feeds, t.metadata_feeds
+
+
+def catch_up_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the months that the lasting warehouse under ``root`` lacks; its tables become SQL views.
+
+    Without a ``root`` the run has a warehouse of its own.
+    """
+    wh = loads.open_lasting(spark, root or run_dir(spark, "catch_up_load"), data_dir)
+    report = loads.catch_up(wh, *_landed(Inputs(spark, data_dir)), FIRST_PERIOD, LAST_PERIOD)
+    wh.register_views()
+    return report.fact
+
+
+def reload_blocked_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete partly stored years and load the months that they blocked."""
+    wh = loads.open_lasting(spark, run_dir(spark, "reload_blocked_periods"), data_dir)
+    return loads.reload_blocked(wh, *_landed(Inputs(spark, data_dir)), FIRST_PERIOD, LAST_PERIOD).fact
+
+
+def published_loads(
+    spark: SparkSession, data_dir: str, ranges: tuple[tuple[int, int], ...] = ((202001, 202112), (202201, 202312), (202401, LAST_PERIOD))
+) -> DataFrame:
+    """Load ranges of periods one after the other and compare the versions that they published."""
+    wh = loads.open_lasting(spark, run_dir(spark, "published_loads"), data_dir)
+    for first, last in ranges:
+        loads.backfill_range(wh, *_landed(Inputs(spark, data_dir)), first, last)
+    return loads.version_changes(wh)
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the stored tables and the fact, with the comments stored with them."""
+    wh = loads.open_lasting(spark, run_dir(spark, "data_dictionary"), data_dir)
+    return dictionary.data_dictionary({name: (wh.read(name), wh.schema(name)) for name in (*STORED, "fact")})
+
+
 def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, _ = open_warehouse(spark, data_dir, "bootstrap_tables")
     created = wh.ensure_tables()

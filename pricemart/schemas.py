@@ -185,12 +185,67 @@ FACT = T.StructType(
     + [T.StructField(m, MEASURE_TYPE) for m in FACT_MEASURES]
 )
 
+# What each column holds, kept with the stored tables.
+_LOADED = {"created_at": "when the row was first loaded (UTC)", "updated_at": "when the row last changed (UTC)"}
+_COMMENTS: dict[str, dict[str, str]] = {
+    "areas": {"city_id": "id of the metropolitan area", "city_name": "current name of the area", **_LOADED},
+    "category_dim": {
+        "category_id": "id of the product category",
+        "category_code": "number that begins the label; it continues the code of the parent category",
+        "category_id_name": "full label as published: code, dot, name",
+        "category_name": "name without the code",
+        "level": "depth in the classification, 0 for the general index",
+        **_LOADED,
+    },
+    "calendar_days": {
+        "date": "the day",
+        "month": "month of the year, 1 to 12",
+        "month_name": "English name of the month",
+        "month_abbr": "first three letters of the month's name",
+        "year": "calendar year",
+    },
+    "raw_stage": {
+        "month_id": "period of the published values, YYYYMM",
+        "city_id": "area that was asked for",
+        "aggregate_id": "id of the published variable",
+        "aggregate_name": "name of the published variable",
+        "json_data": "the variable's results as received, a JSON array",
+        "api_url": "address that the results came from",
+        **_LOADED,
+    },
+    "fact": {
+        "month_id": "period, YYYYMM",
+        "month_date": "first day of the period",
+        "city_id": "metropolitan area",
+        "category_id": "product category",
+        "month_variation": "price change over the month, in percent",
+        "year_to_date_variation": "price change since December, in percent",
+        "twelve_month_variation": "price change over twelve months, in percent",
+        "month_weight": "weight of the category in the area's basket, in percent",
+    },
+}
+
+
+def _commented(table: str, schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True, {"comment": _COMMENTS[table][f.name]}) for f in schema])
+
+
 STORED_TABLES: dict[str, T.StructType] = {
-    "areas": AREAS,
-    "category_dim": CATEGORY_DIM,
-    "calendar_days": CALENDAR_DAYS,
-    "raw_stage": RAW_STAGE,
-    "fact": FACT,
+    name: _commented(name, schema)
+    for name, schema in (
+        ("areas", AREAS),
+        ("category_dim", CATEGORY_DIM),
+        ("calendar_days", CALENDAR_DAYS),
+        ("raw_stage", RAW_STAGE),
+        ("fact", FACT),
+    )
+}
+
+# Columns of the fact that refer to a dimension.
+REFERENCES: dict[tuple[str, str], str] = {
+    ("fact", "month_date"): "calendar_days.date",
+    ("fact", "city_id"): "areas.city_id",
+    ("fact", "category_id"): "category_dim.category_id",
 }
 
 TABLE_KEYS: dict[str, tuple[str, ...]] = {

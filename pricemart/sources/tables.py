@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pricemart.schemas import STORED_TABLES
 
@@ -15,10 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored table; the declared columns are selected so later
     projections prune the scan."""
     df = spark.read.parquet(table_path(data_dir, name))
-    schema = STORED_TABLES.get(name)
-    if schema is not None:
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+    return as_stored(df, STORED_TABLES[name]) if name in STORED_TABLES else df
+
+
+def as_stored(df: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns with their types and comments."""
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema])
 
 
 def period_scan(stage: DataFrame, periods: list[int]) -> DataFrame:

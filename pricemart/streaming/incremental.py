@@ -10,7 +10,6 @@ partition of the landing store.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ class IncrementalLoad:
     def __init__(self, wh: Warehouse):
         self.wh = wh
         self.spark = wh.spark
+        wh.ensure_tables()
         self.landings = wh.path("landings")
         self.quarantine = wh.path("quarantine")
         self.batch_log = wh.path("batch_log")
@@ -58,13 +58,11 @@ class IncrementalLoad:
         if touched:
             seen = self._store().where(F.col("month_id").isin(touched))
             new = current_stage_rows(seen, stamp_from=seen)
-            self.wh.replace_periods("raw_stage", new.rows, clustered=True)
-            stage = self.wh.read("raw_stage").where(F.col("month_id").isin(touched))
-            candidate = f"{self.wh.root}/_scratch/fact-{uuid.uuid4().hex[:12]}"
-            build_fact(stage).fact.write.parquet(candidate)
-            fact = self.spark.read.parquet(candidate)
-            filled = {r.month_id for r in fact.select("month_id").distinct().collect()}
-            self.wh.replace_periods("fact", fact, emptied=[p for p in touched if p not in filled])
+            with self.wh.one_version():
+                self.wh.replace_periods("raw_stage", new.rows, clustered=True)
+                stage = self.wh.read("raw_stage").where(F.col("month_id").isin(touched))
+                # The periods that get no row now lose those of earlier batches.
+                self.wh.replace_periods("fact", build_fact(stage).fact, emptied=touched)
             stage_rows = stage.count()
             fact_rows = self.wh.read("fact").where(F.col("month_id").isin(touched)).count()
         received = staged.select("feed_id").distinct().count()
