@@ -51,15 +51,32 @@ def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
+def _token_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+class TokenBytes:
+    """The bytes of every token id: all that decoding needs."""
+
+    def __init__(self, rank_lines: bytes):
+        by_rank = {rank: token for token, rank in _token_ranks(rank_lines).items()}
+        self._entries = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
+
+    def decode_column(self, ids: pa.Array, sizes: np.ndarray) -> pa.Array:
+        """The bytes of several texts, whose ids follow each other; ``sizes`` counts each text's ids."""
+        _, offsets, data = self._entries.take(ids).buffers()
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        at = np.frombuffer(offsets, np.int64)[ends].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(at), data])
+
+
 class BytePairCodec:
-    """Encodes and decodes with the ranks of a ``.tiktoken`` file's content."""
+    """Encodes with the ranks of a ``.tiktoken`` file's content."""
 
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
-        pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks = _token_ranks(rank_lines)
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
-        entries = [self.token_bytes.get(rank) for rank in range(max(self.token_bytes) + 1)]
-        self._entries = pa.array(entries, pa.large_binary())
         self._split = regex.compile(pattern).findall
         if missing := [b for b in range(256) if bytes([b]) not in self.ranks]:
             raise ValueError(f"the vocabulary lacks the single bytes {missing}")
@@ -87,13 +104,6 @@ class BytePairCodec:
     def _encode_word(self, word: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, self._split(word)))
 
-    def decode_column(self, ids: pa.Array, sizes: np.ndarray) -> pa.Array:
-        """The bytes of several texts, whose ids follow each other; ``sizes`` counts each text's ids."""
-        _, offsets, data = self._entries.take(ids).buffers()
-        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        at = np.frombuffer(offsets, np.int64)[ends].astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(at), data])
-
     def merged(self, data: bytes, below: int | None = None) -> list[bytes]:
         """Plain BPE: joins the lowest-ranked neighbours, leftmost first, until no rank (``below`` a given one) is left."""
         parts = [data[i : i + 1] for i in range(len(data))]
@@ -177,6 +187,11 @@ def _codec(rank_lines: bytes) -> BytePairCodec:
     return BytePairCodec(rank_lines)
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(rank_lines: bytes) -> TokenBytes:
+    return TokenBytes(rank_lines)
+
+
 def read_ranks(path: str) -> bytes:
     """The content of a rank file (under a megabyte), read where the job is planned."""
     with open(path, "rb") as f:
@@ -184,7 +199,7 @@ def read_ranks(path: str) -> bytes:
 
 
 #: Token ids or text bytes gathered before a batch is handed on.
-_BATCH = 4_000_000
+_BATCH = 1_000_000
 
 
 def encode_documents(docs: DataFrame, rank_lines: bytes, text_column: str = "text") -> DataFrame:
@@ -223,7 +238,7 @@ def decode_documents(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
     at = others.columns.index("tokens")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        table = _token_bytes(ranks.value)
         for batch in batches:
             sizes = pc.fill_null(pc.list_value_length(batch.column(at)), 0).to_numpy()
             ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -231,7 +246,7 @@ def decode_documents(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
                 before = ends[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(ends, before + _BATCH, "right")))
                 part = batch.slice(start, stop - start)
-                texts = codec.decode_column(part.column(at).flatten(), sizes[start:stop])
+                texts = table.decode_column(part.column(at).flatten(), sizes[start:stop])
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], names=schema.names)
                 start = stop
 

@@ -3,8 +3,9 @@
 A text is the average of the embeddings of its hashed byte trigrams and
 4-grams, followed by a linear softmax.  Embeddings and weights are trained
 together by stochastic gradient descent on a bounded sample of labelled texts.
-Part of that sample calibrates the confidence (one temperature) and the bound
-below which a text is rejected.
+Part of that sample calibrates the confidence (one temperature) and the rejection: a
+text is in none of the languages if its subwords are much rarer in the language
+predicted than those of any calibration text of its length.
 """
 
 from __future__ import annotations
@@ -26,10 +27,8 @@ BUCKETS = 1 << 14
 DIMENSIONS = 16
 #: Labelled texts per language that a model is fitted on, on average.
 SAMPLE_PER_LANGUAGE = 1000
-#: Share of right predictions on the calibration texts that may be rejected.
-REJECTED_SHARE = 0.001
-#: A text is rejected only if its confidence is below this multiple of pure chance, too.
-BARELY = 1.1
+#: With so many calibration texts, a rejected text deviates twice as far as the strangest of them; with more, less.
+MARGIN_TEXTS = 200
 UNKNOWN = "und"
 
 _SPREAD = [np.uint32(x) for x in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)]
@@ -65,14 +64,22 @@ class LanguageModel:
     scores: np.ndarray  # embeddings times weights: one row per bucket, one column per language
     bias: np.ndarray
     temperature: float
-    bound: float  # a lower confidence is rejected
+    familiar: np.ndarray  # log frequency of each bucket in each language, less the language's usual average
+    spread: tuple[float, float]  # variance of a text's average: one part for any text, one over its subwords
+    bound: float  # a text that deviates further is in none of the languages
 
-    def confidences(self, texts: pa.Array) -> np.ndarray:
-        """One row per text: the calibrated probability of each language."""
+    def strangeness(self, averages: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How far the average familiarity of texts lies below the usual one, in standard deviations."""
+        return -averages / np.sqrt(self.spread[0] + self.spread[1] / np.maximum(sizes, 1))
+
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """One row per text: the calibrated probability of each language, and whether it is in none of them."""
         buckets, start, end = _subwords(texts)
         cuts = np.stack([start, end], axis=1).reshape(-1)
-        sums = np.stack([np.add.reduceat(column[buckets], cuts)[::2] for column in self.scores.T.copy()], axis=1)
-        return _softmax((sums / (end - start)[:, None] + self.bias) / self.temperature)
+        average = lambda table: np.stack([np.add.reduceat(c[buckets], cuts)[::2] for c in table.T.copy()], axis=1) / (end - start)[:, None]
+        sure = _softmax((average(self.scores) + self.bias) / self.temperature)
+        own = average(self.familiar)[np.arange(len(sure)), sure.argmax(axis=1)]
+        return sure, self.strangeness(own, end - start) > self.bound
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -99,6 +106,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "lang": batch.column("lang"),
                 "buckets": pa.array([x.astype(np.int16) for x, _ in found], pa.list_(pa.int16())),
                 "shares": pa.array([(n / n.sum()).astype(np.float32) for _, n in found], pa.list_(pa.float32())),
+                "size": pa.array(end - start),
             }
         )
 
@@ -108,7 +116,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int
     profiles = (
         sample_labelled(docs, per_language)
         .select(F.col("doc_id").cast("string"), "lang", "text")
-        .mapInArrow(_profiles, "doc_id string, lang string, buckets array<smallint>, shares array<float>")
+        .mapInArrow(_profiles, "doc_id string, lang string, buckets array<smallint>, shares array<float>, size bigint")
         .toArrow()
         .sort_by([("lang", "ascending"), ("doc_id", "ascending")])  # rows arrive in any order
         .combine_chunks()
@@ -150,24 +158,33 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int
             touched = np.flatnonzero(x.any(axis=0))
             embeddings[touched] -= rate * 20 * (x[:, touched].T @ back)
     scores = embeddings @ weights
-    temperature, bound = 1.0, 0.0
+    frequent = np.full((BUCKETS, len(languages)), 1e-3)
+    for k in range(0, len(used), 256):
+        rows = used[k : k + 256]
+        np.add.at(frequent.T, label[rows], dense(rows))
+    familiar = np.log(frequent / frequent.sum(axis=0))
+    model = LanguageModel(languages, scores, bias, 1.0, familiar.astype(np.float32), (1.0, 1.0), np.inf)
     if len(held):
-        raw = np.concatenate([dense(held[k : k + 256]) @ scores + bias for k in range(0, len(held), 256)])
-        truth = label[held]
+        parts = [dense(held[k : k + 256]) for k in range(0, len(held), 256)]
+        raw, truth = np.concatenate([x @ scores + bias for x in parts]), label[held]
         loss = lambda t: -np.log(_softmax(raw / t)[np.arange(len(held)), truth] + 1e-9).mean()
-        temperature = float(min(np.geomspace(0.1, 10, 41), key=loss))
-        sure = _softmax(raw / temperature)
-        right = sure.max(axis=1)[sure.argmax(axis=1) == truth]
-        # Never much above pure chance: a text in several languages, or a short one, must stay.
-        bound = min(BARELY / len(languages), float(np.quantile(right, REJECTED_SHARE))) if len(right) else 0.0
-    return LanguageModel(languages, scores, bias, temperature, bound)
+        model.temperature = float(min(np.geomspace(0.1, 10, 41), key=loss))
+        average = np.concatenate([x @ model.familiar for x in parts])[np.arange(len(held)), truth]
+        usual = np.array([np.median(average[truth == k]) if (truth == k).any() else average.mean() for k in range(len(languages))])
+        model.familiar -= usual.astype(np.float32)
+        average, size = average - usual[truth], profiles["size"].to_numpy()[held]
+        long = size >= np.median(size)
+        always = float(np.median(average[long] ** 2)) + 1e-6
+        model.spread = always, float(np.median(average[~long] ** 2 * size[~long])) if not long.all() else 1.0
+        model.bound = (1 + MARGIN_TEXTS / len(held)) * float(model.strangeness(average, size).max())
+    return model
 
 
 def predict(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
     """``docs`` without the text, with ``lang_pred``, ``score`` (its probability) and ``rejected`` added.
 
     A null text, a text without any letter, and every text when there is no
-    model get ``und`` with score 0 and are rejected.  Existing columns of these
+    model get ``und`` with score 0.  Without a model only those without letters are rejected.  Existing columns of these
     names are replaced.  An empty table gives an empty result.
     """
     added = ["lang_pred", "score", "rejected"]
@@ -188,15 +205,16 @@ def predict(docs: DataFrame, model: LanguageModel | None, text_column: str = "te
         for batch in chunks(batches, "text"):
             text = batch.column(batch.num_columns - 1)
             known = pc.fill_null(pc.match_substring_regex(text, r"\pL"), False).to_numpy(zero_copy_only=False)
-            best, score, bound = np.zeros(len(batch), int), np.zeros(len(batch)), 0.0
+            lettered = known.copy()
+            best, score, strange = np.zeros(len(batch), int), np.zeros(len(batch)), np.zeros(len(batch), bool)
             names = np.array([*(model.languages if model else []), UNKNOWN], dtype=object)
             if model and len(batch):
-                sure = model.confidences(text)
-                best, score, bound = sure.argmax(axis=1), sure.max(axis=1).astype(float), model.bound
+                sure, strange = model.judge(text)
+                best, score = sure.argmax(axis=1), sure.max(axis=1).astype(float)
             known &= model is not None
             best = np.where(known, best, len(names) - 1)
             score = np.where(known, np.clip(score, 0, 1), 0.0)
-            columns = [pa.array(names[best], pa.string()), pa.array(score), pa.array(~known | (score < bound))]
+            columns = [pa.array(names[best], pa.string()), pa.array(score), pa.array(~lettered | strange)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=schema.names)
 
     return rows.mapInArrow(predicted, schema)

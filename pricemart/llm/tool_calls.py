@@ -39,7 +39,7 @@ def _argument_problem(arguments: Column, parameters: Column) -> Column:
     wrong = F.filter(
         parameters,
         lambda p: F.when(F.element_at(arguments, p["name"]).isNull(), p["required"]).otherwise(
-            ~F.rlike(F.schema_of_variant(F.element_at(arguments, p["name"])), p["type"])
+            ~F.rlike(F.schema_of_variant(F.element_at(arguments, p["name"])), F.concat(F.lit("^("), p["type"], F.lit(r")(\(\d+,\d+\))?$")))
         ),
     )
     names = F.transform(parameters, lambda p: p["name"])
@@ -56,7 +56,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, root
     * ``calls``: ``conv_id``, ``call_id``, ``after`` (null or the call whose result is used), ``name``, ``arguments`` (JSON text)
     * ``results``: ``conv_id``, ``call_id``, ``content``
     * ``tools``: ``name``, ``parameters`` (array of ``name``, ``type``, ``required``); a type is a pattern for
-      Spark's name of a JSON value's type, such as ``STRING`` or ``BIGINT|DOUBLE|DECIMAL``
+      all of Spark's name of a JSON value's type, such as ``STRING`` or ``BIGINT|DOUBLE|DECIMAL``
 
     ``record`` is JSON with sorted keys and no spaces.  ``problem`` is null for a
     valid call.  Of several calls with one id the smallest row counts and is

@@ -146,6 +146,20 @@ def test_language_is_predicted_for_unseen_texts(spark):
     assert language_id.train(spark.createDataFrame([], SCHEMA)) is None
 
 
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark):
+    # Invented languages; the third one has no labels to learn from.
+    letters = ("abcdefg", "hijklmn", "opqrstu")
+    word = lambda pick, k: "".join(pick.choice(letters[k % 3]) for _ in range(5))
+    text = lambda k: " ".join(word(random.Random(1000 * k + i), k) for i in range(40))
+    rows = [(k, text(k), ("aa", "bb", None)[k % 3], None) for k in range(1800)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = {r.doc_id for r in language_id.drop_rejected(docs, language_id.train(docs)).collect()}
+    assert kept == {k for k in range(1800) if k % 3 < 2}
+    # Nothing can be judged without any label: only texts without letters go.
+    unlabelled = spark.createDataFrame([(k, t, None, None) for k, t, _, _ in rows[:20] + ODD if k], SCHEMA)
+    assert {r.doc_id for r in language_id.drop_rejected(unlabelled, language_id.train(unlabelled)).collect()} == set(range(1, 20))
+
+
 def test_personal_data_and_the_terms_that_reveal_it(spark, scratch):
     # Invented people and addresses.
     rows = [(k, f"{sentence(k, 6)} Zorblax wrote from zor@mail.example to {sentence(k + 99, 6)}", None, None) for k in range(8)]
@@ -191,7 +205,8 @@ def test_tool_calls_are_linked_ordered_and_validated(spark, scratch):
     calls = [(1, f"c{k}", f"c{k - 1}", "add", '{"b": 2, "a": 1}') for k in range(12)]
     calls += [(2, "x", "y", "add", '{"a":1}'), (2, "y", "x", "add", '{"a":1}'), (2, "z", None, "add", '{"a":"1"}')]
     calls += [(2, "w", None, "add", "{cut"), (2, "v", None, "sub", "{}"), (2, "t", None, "add", '{"a":1,"q":1}'), (2, "s", None, "add", '{"a":1}')]
-    tools = spark.sql("select 'add' name, array(struct('a' name, 'BIGINT' type, true required), struct('b' name, 'BIGINT' type, false required)) parameters")
+    calls += [(3, "list", None, "add", '{"a":[1,2]}'), (3, "object", None, "add", '{"a":{"b":1}}'), (3, "part", None, "half", '{"a":1.5}')]
+    tools = spark.sql("select 'add' name, array(struct('a' name, 'BIGINT' type, true required), struct('b' name, 'BIGINT' type, false required)) parameters union all select 'half', array(struct('a', 'DOUBLE|DECIMAL', true))")
     made = spark.createDataFrame(calls, "conv_id long, call_id string, after string, name string, arguments string")
     results = made.where("call_id <> 's'").select("conv_id", "call_id", F.lit("3").alias("content"))
     found = {(r.conv_id, r.call_id): r for r in tool_calls.link_tool_calls(made, results, tools, scratch).collect()}
@@ -200,6 +215,7 @@ def test_tool_calls_are_linked_ordered_and_validated(spark, scratch):
     problems = {k[1]: r.problem for k, r in found.items() if k[0] == 2}
     assert problems["x"] == problems["y"] == "calls wait for each other" and problems["s"] == "no result"
     assert "a" in problems["z"] and "JSON" in problems["w"] and problems["v"] == "unknown tool" and problems["t"] == "unknown argument: q"
+    assert "another type" in found[3, "list"].problem and "another type" in found[3, "object"].problem and found[3, "part"].problem is None
 
 
 def test_model_equals_brute_force_and_sums_to_one(spark, scratch, monkeypatch):
