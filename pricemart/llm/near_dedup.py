@@ -200,7 +200,8 @@ def near_duplicate_links(docs: DataFrame, members: DataFrame, weights: np.ndarra
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = _written(spark, buckets.join(sizes, "bucket"), f"{root}/buckets")
     central = _written(spark, shared.groupBy("doc_id").agg(F.sum("size").alias("weight")), f"{root}/central")
-    texts = docs.select("doc_id", "text")
+    # Only these texts are ever compared; picked out once, no step moves the whole corpus again.
+    texts = _written(spark, docs.select("doc_id", "text").join(central.select("doc_id"), "doc_id", "left_semi"), f"{root}/texts")
 
     def compare(groups: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
         """Every member of a ``bucket`` with its hub ``b``, and the compared pairs."""
