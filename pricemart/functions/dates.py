@@ -28,9 +28,13 @@ def period_year(month_id: str | Column) -> Column:
 
 
 def period_of(d: str | Column) -> Column:
-    """Date or timestamp to its YYYYMM period."""
+    """Date or timestamp to its YYYYMM period; that of an instant is its month in UTC.
+
+    The type is known when the query is planned, so only one branch remains.
+    """
     c = _col(d)
-    return (F.year(c) * 100 + F.month(c)).cast("int")
+    day = F.when(F.typeof(c) == "timestamp", utc_day(c.cast("timestamp"))).otherwise(c.cast("date"))
+    return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
 def period_index(month_id: str | Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import period_range
-from pricemart.operators import analytics, checks, diagnostics, dictionary, dimensions, history, series
+from pricemart.operators import amounts, analytics, checks, diagnostics, dictionary, dimensions, history, series
 from pricemart.operators.fact import build_fact as build_fact_rows
 from pricemart.operators.fact import fact_of, finish_fact, rejected_from_marked
 from pricemart.operators.stage import STAGE_KEY, current_stage_rows
@@ -382,6 +382,45 @@ def core_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.core_inflation(t.fact, t.category_dim)
 
 
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.seasonal_adjustment(Inputs(spark, data_dir).fact)
+
+
+def restate_amounts(spark: SparkSession, data_dir: str, city_id: int = 3904, base_month: int = 202412) -> DataFrame:
+    """Every order's total in the prices of ``base_month``.
+
+    The orders are 25 years older than the index, so their dates move by as much.
+    """
+    t = Inputs(spark, data_dir)
+    day = F.add_months(F.col("o_orderdate").cast("date"), 25 * 12)
+    orders = t.orders.select("o_orderkey", day.alias("date"), F.col("o_totalprice").alias("amount"))
+    fact = fact_of(t.raw_stage, cities=_one_area(spark, city_id))
+    restated = amounts.restate_amounts(orders, fact, t.category_dim, city_id, base_month)
+    return restated.select("o_orderkey", "month_id", "real_amount", "months_missing")
+
+
+def household_inflation(spark: SparkSession, data_dir: str, city_id: int = 3904, month_id: int = 202012) -> DataFrame:
+    """Every customer's own 12-month inflation, weighted by their spending.
+
+    Parts carry no consumption group, so their key stands in for it: groups 1 to 9.
+    """
+    t = Inputs(spark, data_dir)
+    amount = F.col("l_extendedprice").cast("double")
+    usable = F.col("l_partkey").isNotNull() & (amount > 0) & (amount < float("inf"))
+    items = t.lineitem.where(usable).select(
+        F.col("l_orderkey").alias("o_orderkey"), (F.pmod("l_partkey", F.lit(9)) + 1).cast("int").alias("group_code"), amount.alias("amount")
+    )
+    orders = t.orders.where("o_custkey IS NOT NULL").select("o_orderkey", F.col("o_custkey").alias("household"))
+    month = t.raw_stage.where(F.col("month_id") == month_id)
+    fact = fact_of(month, cities=_one_area(spark, city_id))
+    rates = amounts.household_inflation(items.join(orders, "o_orderkey"), fact, t.category_dim, city_id, month_id)
+    return rates.withColumnRenamed("household", "o_custkey")
+
+
+def _one_area(spark: SparkSession, city_id: int) -> DataFrame:
+    return spark.range(1).select(F.lit(city_id).cast("long").alias("city_id"))
+
+
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_tree(Inputs(spark, data_dir).category_dim)
 
@@ -518,6 +557,7 @@ def catch_up_load(spark: SparkSession, data_dir: str, root: str | None = None) -
     wh = loads.open_lasting(spark, root or run_dir(spark, "catch_up_load"), data_dir)
     report = loads.catch_up(wh, *_landed(Inputs(spark, data_dir)), FIRST_PERIOD, LAST_PERIOD)
     wh.register_views()
+    series.register_table_function(spark)
     return report.fact
 
 
@@ -527,6 +567,12 @@ def reload_blocked_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.reload_blocked(wh, *_landed(Inputs(spark, data_dir)), FIRST_PERIOD, LAST_PERIOD).fact
 
 
+def blocked_months(spark: SparkSession, data_dir: str, first: int = FIRST_PERIOD, last: int = LAST_PERIOD) -> DataFrame:
+    """What would keep each month out of the fact if it were loaded now."""
+    t = Inputs(spark, data_dir)
+    return loads.blocked_months({name: getattr(t, name) for name in STORED}, *_landed(t), first, last)
+
+
 def published_loads(
     spark: SparkSession, data_dir: str, ranges: tuple[tuple[int, int], ...] = ((202001, 202112), (202201, 202312), (202401, LAST_PERIOD))
 ) -> DataFrame:

@@ -398,6 +398,34 @@ def core_inflation(fact: DataFrame, categories: DataFrame, level: int = 4, trim:
     )
 
 
+def seasonal_adjustment(fact: DataFrame) -> DataFrame:
+    """Every series' change over the month without its usual seasonal pattern.
+
+    ``seasonal`` is the mean of a series' values in that calendar month less the mean
+    of its twelve calendar-month means.  A series with fewer than two values in any
+    calendar month has no pattern: both columns are NULL.  Both windows use the
+    series' own partitioning, so its few months move once.
+    """
+    series = Window.partitionBy(*SERIES_KEYS)
+    calendar_month = Window.partitionBy(*SERIES_KEYS, "calendar_month")
+    x = F.col("month_variation").cast("double")
+    rows = (
+        fact.where("month_variation IS NOT NULL")
+        .select(*SERIES_KEYS, "month_id", (F.col("month_id") % 100).alias("calendar_month"), "month_variation")
+        .repartition(*SERIES_KEYS)
+        .withColumn("n", F.count("*").over(calendar_month))
+        .withColumn("mean", F.sum("month_variation").over(calendar_month).cast("double") / F.col("n"))
+        .withColumn("known", (F.min("n").over(series) > 1) & (F.size(F.collect_set("calendar_month").over(series)) == 12))
+        .withColumn("seasonal", F.col("mean") - F.sum(F.col("mean") / F.col("n")).over(series) / 12)
+    )
+    return rows.select(
+        *SERIES_KEYS,
+        "month_id",
+        F.when(F.col("known"), F.round("seasonal", 6)).alias("seasonal"),
+        F.when(F.col("known"), F.round(x - F.col("seasonal"), 6)).alias("adjusted"),
+    )
+
+
 def category_tree(categories: DataFrame) -> DataFrame:
     """Every category with its parent, its path of names from the top and its number of children.
 

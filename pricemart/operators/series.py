@@ -8,7 +8,7 @@ series key, which spreads any hot area over its many categories.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import month_label, period_index
@@ -86,6 +86,35 @@ def index_series(
     return s.select("month", "value", "month_date", "city_id", "category_id", "pos")
 
 
+def register_table_function(spark: SparkSession) -> None:
+    """Makes :func:`index_series` a SQL table function over the views ``fact``, ``areas``, ``category_dim`` and ``calendar_days``:
+
+    ``SELECT * FROM index_series('Capital Serrana', 0, 'twelve_month_variation') ORDER BY month_date``
+
+    Both arguments after the area may be left out.  An unknown measure has no rows.
+    """
+    value = " ".join(f"WHEN '{m}' THEN f.{m}" for m in FACT_MEASURES)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION index_series(
+            area_name STRING, wanted_level INT DEFAULT 0, measure STRING DEFAULT 'twelve_month_variation'
+        )
+        RETURNS TABLE (month STRING, value DECIMAL(18, 6), month_date DATE, city_id BIGINT, category_id BIGINT, pos INT)
+        RETURN
+        SELECT month, value, month_date, city_id, category_id,
+               row_number() OVER (PARTITION BY city_id, category_id ORDER BY month_date) - 1
+        FROM (
+            SELECT concat(d.month_abbr, '/', d.year) AS month, CASE index_series.measure {value} END AS value,
+                   f.month_date, f.city_id, f.category_id
+            FROM fact f
+            JOIN category_dim c ON c.category_id = f.category_id
+            JOIN areas a ON a.city_id = f.city_id
+            JOIN calendar_days d ON d.date = f.month_date
+            WHERE c.level = index_series.wanted_level AND a.city_name = index_series.area_name
+        )
+        WHERE value IS NOT NULL
+    """)
+
+
 def series_points(fact: DataFrame, measure: str = "twelve_month_variation") -> DataFrame:
     """Rows carrying the measure with their position and an ``is_last`` flag."""
     m = _check_measure(measure)

@@ -10,6 +10,7 @@ landing, since a retried task fetches again.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,12 @@ from pricemart.functions.dates import period_list
 from pricemart.schemas import RELEASE_URL_TEMPLATE
 
 FETCH_SCHEMA = (
-    "month_id int, city_id bigint, api_url string, http_status int, fetched_at timestamp, body string"
+    "month_id int, city_id bigint, api_url string, http_status int, fetched_at timestamp, body string, attempts int"
 )
+#: Requests whose bodies a task holds at the same time.
+GROUP = 64
 
-Transport = Callable[[str], tuple[int, str | None]]
+Transport = Callable[..., tuple[int, str | None]]
 
 
 def request_url(template: str, month_id: str | Column, city_id: str | Column) -> Column:
@@ -66,31 +69,53 @@ def http_transport(timeout: float = 60.0) -> Transport:
     return get
 
 
-def fetch_payloads(requests: DataFrame, transport: Transport, parallelism: int = 8) -> DataFrame:
-    """GET every request's URL on the executors and land status, time and body."""
+def fetch_payloads(
+    requests: DataFrame,
+    transport: Transport,
+    parallelism: int = 8,
+    retries: int = 0,
+    pause: float = 60.0,
+    rate: float | None = None,
+    handed: tuple[str, ...] = (),
+) -> DataFrame:
+    """GET every request's URL on the executors and land status, time, body and number of attempts.
+
+    A request that is not answered with status 200 is tried again up to ``retries``
+    times, ``pause`` seconds after the attempt before; its last answer is landed.
+    All tasks together send at most ``rate`` requests a second.  ``transport`` gets
+    the URL and the ``handed`` columns of the request, such as a token.
+
+    Failed requests of a group wait together, so a group pauses at most ``retries`` times.
+    """
+    gap = parallelism / rate if rate else 0.0
 
     def fetch(batches: Iterator) -> Iterator:
         import pandas as pd
 
+        free_at = 0.0
         for pdf in batches:
-            statuses, bodies, times = [], [], []
-            for url in pdf["api_url"]:
-                status, body = transport(url)
-                statuses.append(status)
-                bodies.append(body)
-                times.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
-            yield pd.DataFrame(
-                {
-                    "month_id": pdf["month_id"],
-                    "city_id": pdf["city_id"],
-                    "api_url": pdf["api_url"],
-                    "http_status": statuses,
-                    "fetched_at": times,
-                    "body": bodies,
-                }
-            )
-
-    cols = requests.select("month_id", "city_id", "api_url")
+            for start in range(0, len(pdf), GROUP):
+                group = pdf.iloc[start : start + GROUP]
+                landed: list[tuple] = [()] * len(group)
+                open_requests = list(enumerate(zip(group["api_url"], *[group[c] for c in handed])))
+                for attempt in range(1, retries + 2):
+                    if attempt > 1:
+                        time.sleep(pause)
+                    failed = []
+                    for at, request in open_requests:
+                        time.sleep(max(0.0, free_at - time.monotonic()))
+                        free_at = time.monotonic() + gap
+                        status, body = transport(*request)
+                        landed[at] = (status, pd.Timestamp(dt.datetime.now(dt.timezone.utc)), body, attempt)
+                        if status != 200:
+                            failed.append((at, request))
+                    open_requests = failed
+                    if not failed:
+                        break
+                answers = pd.DataFrame(landed, columns=["http_status", "fetched_at", "body", "attempts"], index=group.index)
+                yield pd.concat([group[["month_id", "city_id", "api_url"]], answers], axis=1)
+
+    cols = requests.select("month_id", "city_id", "api_url", *handed)
     return cols.repartition(parallelism).mapInPandas(fetch, FETCH_SCHEMA)
 
 
@@ -105,12 +130,14 @@ def replay_landings(requests: DataFrame, feeds: DataFrame) -> DataFrame:
         "api_url", F.col("l.feed_id").alias("feed_id")
     )
     wanted = requests.join(latest, "api_url", "left")
+    never_landed = F.col("feed_id").isNull()
     bodies = (
         feeds.join(wanted.select("feed_id").where(F.col("feed_id").isNotNull()).distinct(), "feed_id", "left_semi")
         .select("feed_id", "http_status", "fetched_at", "body")
         .dropDuplicates(["feed_id"])
     )
-    return wanted.join(bodies, "feed_id", "left").select(
+    answered = wanted.where(~never_landed).join(bodies, "feed_id")
+    return answered.unionByName(wanted.where(never_landed), allowMissingColumns=True).select(
         "month_id",
         "city_id",
         "api_url",
