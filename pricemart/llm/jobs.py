@@ -91,13 +91,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives every page, each distinct payload once, and describes the records read back."""
     records = warc.archive_pages(_table(spark, data_dir, "pages"), run_dir(spark, "archives"))
+    page = lambda uri: F.substring_index(uri, ":", -1).cast("long")
     digest = F.when(F.col("record_type") == "response", warc.base32_sha1(F.col("payload")))
     return records.select(
-        F.col("record_id").cast("long").alias("page_id"),
+        page("record_id").alias("page_id"),
         F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(digest, F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"),
+        page("refers_to").alias("refers_to"),
     )
 
 

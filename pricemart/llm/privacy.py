@@ -101,9 +101,13 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").to_pylist():
             spans = personal_spans(text or "")
             mentions = []
+            first = last = 0
             for start, kind, end in spans:
-                near = [x for x in spans if x[2] > start - REACH and x[0] < end + REACH]
-                words = _nearby_words(text, start, end, near)
+                while spans[first][2] <= start - REACH:
+                    first += 1
+                while last < len(spans) and spans[last][0] < end + REACH:
+                    last += 1
+                words = _nearby_words(text, start, end, spans[first:last])
                 hashes = word_hashes(pa.array([w for w, _, _ in words], pa.string()))[0].astype(np.int64).tolist()
                 value = text[start:end].lower() if kind < 2 else _NOT_DIGIT.sub("", text[start:end])
                 mentions.append((f"{KINDS[kind]}:{value}", hash(tuple(hashes)), [(h, a, b) for h, (_, a, b) in zip(hashes, words)]))

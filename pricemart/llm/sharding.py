@@ -3,8 +3,8 @@
 A record's slot is a hash of its text, so equal texts travel together and a
 record's slot never depends on the number of shards.  Only the small map from
 slots to shards does.  It is stored in versions; rebalancing edits the latest
-version and moves few slots.  A text repeated so often that its copies would
-outweigh a fraction of a shard is spread over several slots.
+version and moves few slots.  Only a text whose copies together outweigh a whole
+shard is spread over several slots.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLOTS = 4096
-#: Copies of one text are spread once they hold more than 1/PARTS of a shard.
+#: Copies of one text that do not fit in a shard are spread in pieces of about 1/PARTS of a shard.
 PARTS = 8
 #: Cells per shard in which positions are numbered independently.
 CELLS = 1024
@@ -79,15 +79,14 @@ def records(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
 
 
 def with_slots(rows: DataFrame, shards: int) -> DataFrame:
-    """``rows`` with their ``virtual_slot``; at most 2 * PARTS * shards texts are spread, so that list is broadcast."""
-    totals = rows.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"), F.count("*").alias("rows")).first()
-    parts = PARTS * shards
-    share = F.greatest(F.col("bytes") / max(totals["bytes"], 1), F.col("rows") / max(totals["rows"], 1))
+    """``rows`` with their ``virtual_slot``; fewer than ``shards`` texts can outweigh a shard, so that list is broadcast."""
+    total = rows.agg(F.sum("size")).first()[0] or 1
+    share = F.col("bytes") / total
     spread = (
         rows.groupBy("content")
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-        .where((F.col("rows") > 1) & (share > 1 / parts))
-        .select("content", F.ceil(share * parts).alias("pieces"))
+        .where((F.col("rows") > 1) & (share > 1 / shards))
+        .select("content", F.ceil(share * PARTS * shards).alias("pieces"))
     )
     piece = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.lit(0))
     return (
@@ -138,3 +137,21 @@ def shard_documents(docs: DataFrame, root: str, shards: int = 24) -> DataFrame:
     store_map(spark, f"{root}/map", 1, place_slots(slot_loads(slotted), shards))
     placed = slotted.join(F.broadcast(read_map(spark, f"{root}/map", 1)), "virtual_slot")
     return with_positions(placed).withColumn("map_version", F.lit(1))
+
+
+def rebalance(placed: DataFrame, root: str, shards: int) -> DataFrame:
+    """Edits the stored slot map for ``shards`` shards and today's loads, and places the records by it.
+
+    ``placed`` is the result of an earlier placement, with rows added or gone since:
+    it needs ``doc_id``, ``size``, ``text_crc32`` and ``virtual_slot``.  The edited map is
+    stored as the next version under ``root``; slots move only where a shard is too
+    full, new or gone.
+    """
+    spark = placed.sparkSession
+    versions = spark.read.schema("virtual_slot int, shard int, version int").parquet(f"{root}/map")
+    latest = versions.agg(F.max("version")).first()[0]
+    previous = [r["shard"] for r in read_map(spark, f"{root}/map", latest).orderBy("virtual_slot").collect()]
+    store_map(spark, f"{root}/map", latest + 1, place_slots(slot_loads(placed), shards, previous))
+    slotted = placed.drop("shard", "slot", "map_version")
+    moved = slotted.join(F.broadcast(read_map(spark, f"{root}/map", latest + 1)), "virtual_slot")
+    return with_positions(moved).withColumn("map_version", F.lit(latest + 1))

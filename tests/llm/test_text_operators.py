@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows that are made up for these tests."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -192,12 +193,61 @@ def test_shards_have_equal_bytes_and_rebalance_with_few_moves(spark, scratch):
 def test_archives_keep_each_payload_once_and_skip_others(spark, scratch):
     rows = [(1, "u:1", "same"), (2, "u:2", "same"), (3, "u:3", "über"), (4, None, None), (5, "u:5", "")]
     records = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch)
-    found = {int(r.record_id): r for r in records.collect()}
+    found = {int(r.record_id.removeprefix("urn:page:")): r for r in records.collect()}
     assert {k: r.record_type for k, r in found.items()} == {1: "response", 2: "revisit", 3: "response", 4: "response", 5: "revisit"}
-    assert found[2].refers_to == "1" and found[5].refers_to == "4" and bytes(found[3].payload).decode() == "über"
+    assert found[2].refers_to == "urn:page:1" and found[5].refers_to == "urn:page:4" and bytes(found[3].payload).decode() == "über"
     digest = base64.b32encode(hashlib.sha1(b"same").digest()).decode()
     assert found[1].payload_digest == found[2].payload_digest == f"sha1:{digest}"
-    assert {r.record_id for r in records.where("record_type = 'revisit'").collect()} == {"2", "5"}
+    assert {r.record_id for r in records.where("record_type = 'revisit'").collect()} == {"urn:page:2", "urn:page:5"}
+
+
+def test_archives_keep_every_payload_of_a_repeated_page(spark, scratch):
+    rows = [(1, "u", "A"), (5, "u", "A"), (5, "u", "B"), (5, "u", "B")]
+    records = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch)
+    found = sorted((r.record_id[-1], r.record_type, r.payload and bytes(r.payload).decode()) for r in records.collect())
+    assert found == [("1", "response", "A"), ("5", "response", "B"), ("5", "response", "B"), ("5", "revisit", None)]
+    empty = warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/empty")
+    assert empty.count() == 0
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    # Made-up records in the form that crawlers write.
+    def record(kind: str, content_type: str, block: bytes, uri: str = "http://a.example/") -> bytes:
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:{kind}>\r\nWARC-Target-URI: {uri}\r\nContent-Type: {content_type}\r\n"
+        return head.encode() + f"Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    body = gzip.compress(b"<p>hello</p>")
+    http = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n" + b"%x\r\n%s\r\n0\r\n\r\n" % (len(body), body)
+    parts = [record("warcinfo", "application/warc-fields", b"software: x\r\n"), record("response", "application/http; msgtype=response", http)]
+    (tmp_path / "a.warc").write_bytes(b"".join(parts))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    warc.register(spark)
+    records = spark.read.format("warc").load(f"file://{tmp_path}")
+    found = sorted((r.record_type, r.record_id, bytes(r.payload), r.payload_bytes) for r in records.collect())
+    assert found == 2 * [("response", "urn:uuid:response", b"<p>hello</p>", 12)] + 2 * [("warcinfo", "urn:uuid:warcinfo", b"software: x\r\n", 13)]
+    assert records.where("record_type = 'response'").count() == 2
+
+
+def test_personal_data_in_a_long_text_takes_linear_time(spark, scratch):
+    # Invented addresses.
+    text = " ".join(f"user{k}@mail{k % 7}.example" for k in range(60_000))
+    found = privacy.find_disclosures(spark.createDataFrame([(1, text)], "doc_id long, text string"), scratch).first()
+    assert len(found.spans) == 60_000
+
+
+def test_equal_texts_share_a_shard_unless_they_outweigh_it(spark, scratch):
+    rows = [(k, sentence(k, 20), None, None) for k in range(2000)]
+    size = sum(len(t) + sharding.RECORD_BYTES for _, t, _, _ in rows) // 6
+    rows += [(5000 + k, "half " * 200, None, None) for k in range(size // 2 // 1008)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), scratch, 6)
+    assert placed.where("doc_id >= 5000").select("shard").distinct().count() == 1
+    # One more shard: the next version of the map moves few slots and keeps positions gapless.
+    before = {r.doc_id: r.shard for r in placed.collect()}
+    moved = sharding.rebalance(placed, scratch, 7).toPandas()
+    loads = moved.groupby("shard")["size"].sum()
+    assert set(moved.map_version) == {2} and len(loads) == 7 and loads.max() < 1.1 * loads.mean()
+    assert sum(before[d] != s for d, s in zip(moved.doc_id, moved.shard)) < len(rows) / 4
+    assert all(sorted(shard.slot) == list(range(len(shard))) for _, shard in moved.groupby("shard"))
 
 
 def test_tool_calls_are_linked_ordered_and_validated(spark, scratch):
