@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import period_range
@@ -178,10 +178,9 @@ def stage_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every period that has a current landing in the stored stage."""
     wh, t = open_warehouse(spark, data_dir, "stage_raw", ("raw_stage",))
     new = current_stage_rows(t.release_feeds)
-    received = t.release_feeds.select("feed_id").distinct().count()
-    wh.replace_periods("raw_stage", new.rows, clustered=True)
-    written = wh.read("raw_stage").join(F.broadcast(new.periods), "month_id", "left_semi").count()
-    log.info("stage_raw: %s landings received, %s rows written", received, written)
+    counts = Observation()  # taken while the rows are written
+    wh.replace_periods("raw_stage", new.rows.observe(counts, F.count("*").alias("rows")), clustered=True)
+    log.info("stage_raw: %s rows written", counts.get["rows"])
     return wh.read("raw_stage").dropDuplicates(STAGE_KEY)
 
 
