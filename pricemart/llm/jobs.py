@@ -81,10 +81,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s.kind + 1), s.start.cast("string"), s.end.cast("string"))), ","
     )
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(privacy.KINDS[:-1])
-    ]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == privacy.KINDS.index(kind))).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in privacy.KINDS[:-1]]
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 

@@ -14,7 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from pricemart.llm import bpe, decontaminate, exact_dedup, katz, language_id, near_dedup, privacy, sharding, tool_calls, warc
+from pricemart.llm import bpe, decontaminate, exact_dedup, jobs, katz, language_id, near_dedup, privacy, sharding, tool_calls, warc
 from pricemart.llm.components import connected_components
 from pricemart.llm.shingles import word_hashes
 
@@ -175,6 +175,15 @@ def test_personal_data_and_the_terms_that_reveal_it(spark, scratch):
     assert clean.where("text like '%[email]%'").count() == 8
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made up for this test: two addresses, no IP address, a card number that passes its check, and a phone number.
+    text = "ann@mail.example or bo@mail.example, 4111 1111 1111 1111, +1 (555) 010-9999"
+    spark.createDataFrame([(1, text), (2, "10.0.0.1"), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(2, 0, 1, 1), (0, 1, 0, 0), (0, 0, 0, 0)]
+    assert rows[1].spans == "ip:0:8"
+
+
 def test_shards_have_equal_bytes_and_rebalance_with_few_moves(spark, scratch):
     rows = [(k, "copy" if k % 3 == 0 else sentence(k, 5 + k % 40), None, None) for k in range(3000)] + ODD
     placed = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), scratch, 6).toPandas()
