@@ -7,9 +7,11 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -316,6 +318,23 @@ def test_model_equals_brute_force_and_sums_to_one(spark, scratch, monkeypatch):
     assert katz.score_documents(docs.limit(0), scratch + "-empty").count() == 0
 
 
+def test_key_ranges_are_counted_one_at_a_time():
+    keys, counts = katz._packed_keys(np.array([2, 5], np.uint64)), katz._packed_numbers(np.array([3, 1]))
+    question = lambda key_range, block: pa.RecordBatch.from_pydict({"key_range": [key_range], "block": [block], "keys": [keys], "counts": [counts]})
+    batches = iter([question(0, 7), question(0, 8), question(1, 7), question(2, 7)])
+    first = next(katz._count_ranges(batches))  # one range, from two batches
+    assert first["block"].to_pylist() == [7, 8] and first["totals"].to_pylist() == [[6, 1, 0, 1, 0, 0, 0, 0], None]
+    assert [katz._numbers(a).tolist() for a in first["answers"].to_pylist()] == [[13, 5], [12, 4]]
+    assert next(batches)["key_range"].to_pylist() == [2]
+
+
+def test_large_rows_are_written_in_small_groups(spark, scratch):
+    rows = spark.range(40, numPartitions=1).select(F.randstr(F.lit(1_000_000), F.lit(1)).alias("text"))
+    katz._written(spark, rows, scratch)
+    [file] = Path(scratch.removeprefix("file:")).glob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups >= 2
+
+
 def test_word_hashes_of_long_and_split_words():
     words, at = word_hashes(pa.array(["x" * 100_000 + " y", "y", None, "x" * 100_000]))
     assert at.tolist() == [0, 2, 3, 3, 4] and words[0] == words[3] and words[1] == words[2]
