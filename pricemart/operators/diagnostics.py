@@ -16,7 +16,7 @@ from pricemart.functions.json import canonical_json, json_array_size
 from pricemart.operators.fact import result_values, stage_results
 from pricemart.operators.stage import STAGE_KEY, current_stage_rows
 from pricemart.schemas import USED_VARIABLES
-from pricemart.sources.feeds import classify_landings, read_areas, response_variables
+from pricemart.sources.feeds import classify_landings, read_areas, rejection_reason, response_variables
 
 
 # --- landings ---------------------------------------------------------------
@@ -97,19 +97,18 @@ def landing_values(feeds: DataFrame, only: DataFrame | None = None) -> DataFrame
     ``only`` (a ``feed_id`` column) limits the parse to those landings.
     Columns: feed_id, month_id, city_id, fetched_at, aggregate_id, category_id, value.
     """
-    usable = classify_landings(feeds).where("usable").select("feed_id")
+    landing = ("feed_id", "month_id", "city_id", "fetched_at")
+    reason = F.col("reason") if "reason" in feeds.columns else rejection_reason()
+    bodies = feeds.where(reason.isNull())
     if only is not None:
-        usable = usable.join(only.select("feed_id").distinct(), "feed_id", "left_semi")
-    bodies = feeds.join(usable, "feed_id", "left_semi")
-    variables = response_variables(bodies).where(F.col("aggregate_id").isin(*USED_VARIABLES))
-    vals = result_values(variables, ("feed_id", "aggregate_id"))
-    per_cell = (
-        vals.where(F.col("category_id").isNotNull())
-        .groupBy("feed_id", "aggregate_id", "category_id")
+        bodies = bodies.join(only.select("feed_id").distinct(), "feed_id", "left_semi")
+    variables = response_variables(bodies, validated=True).where(F.col("aggregate_id").isin(*USED_VARIABLES))
+    return (
+        result_values(variables, (*landing, "aggregate_id"))
+        .where(F.col("category_id").isNotNull())
+        .groupBy(*landing, "aggregate_id", "category_id")
         .agg(F.round(F.avg("value"), 6).cast("decimal(18,6)").alias("value"))
     )
-    meta = classify_landings(feeds).where("usable").select("feed_id", "month_id", "city_id", "fetched_at").dropDuplicates(["feed_id"])
-    return per_cell.join(meta, "feed_id")
 
 
 def revision_cells(feeds: DataFrame) -> DataFrame:
