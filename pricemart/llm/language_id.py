@@ -165,11 +165,12 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int
     familiar = np.log(frequent / frequent.sum(axis=0))
     model = LanguageModel(languages, scores, bias, 1.0, familiar.astype(np.float32), (1.0, 1.0), np.inf)
     if len(held):
-        parts = [dense(held[k : k + 256]) for k in range(0, len(held), 256)]
-        raw, truth = np.concatenate([x @ scores + bias for x in parts]), label[held]
+        judged = [(x @ scores + bias, x @ model.familiar) for x in (dense(held[k : k + 256]) for k in range(0, len(held), 256))]
+        raw, familiar = map(np.concatenate, zip(*judged))
+        truth = label[held]
         loss = lambda t: -np.log(_softmax(raw / t)[np.arange(len(held)), truth] + 1e-9).mean()
         model.temperature = float(min(np.geomspace(0.1, 10, 41), key=loss))
-        average = np.concatenate([x @ model.familiar for x in parts])[np.arange(len(held)), truth]
+        average = familiar[np.arange(len(held)), truth]
         usual = np.array([np.median(average[truth == k]) if (truth == k).any() else average.mean() for k in range(len(languages))])
         model.familiar -= usual.astype(np.float32)
         average, size = average - usual[truth], profiles["size"].to_numpy()[held]

@@ -40,13 +40,16 @@ def restate_amounts(
         .select("month_id", between.alias("between"), (high - low).alias("steps"))
         .select(
             "month_id",
-            F.when(month > base, 1 / product).otherwise(product).alias("factor"),
+            product.alias("factor"),
             (F.col("steps") - F.size("between")).alias("months_missing"),
         )
     )
     return (
         dated.join(F.broadcast(factors), "month_id", "left")  # one row per calendar month
-        .withColumn("real_amount", F.col("amount") * F.col("factor"))
+        .withColumn(
+            "real_amount",
+            F.when(F.col("month_id") > base_month, F.col("amount") / F.col("factor")).otherwise(F.col("amount") * F.col("factor")),
+        )
         .drop("date", "amount", "factor")
     )
 

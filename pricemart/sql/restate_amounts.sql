@@ -8,7 +8,7 @@ WITH changes AS (
     SELECT o_orderkey, o_totalprice, (year(o_orderdate) + 25) * 12 + month(o_orderdate) AS month_no, 2024 * 12 + 12 AS base
     FROM orders
 ), months AS (
-    SELECT s.month_no, coalesce(product(c.factor), 1) AS factor, count(c.month_no) AS known
+    SELECT s.month_no, coalesce(product(c.factor ORDER BY c.month_no), 1) AS factor, count(c.month_no) AS known
     FROM (SELECT DISTINCT month_no, base FROM spent WHERE month_no IS NOT NULL) s
     LEFT JOIN changes c ON c.month_no > least(s.month_no, s.base) AND c.month_no <= greatest(s.month_no, s.base)
     GROUP BY s.month_no
