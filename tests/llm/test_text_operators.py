@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -335,6 +336,29 @@ def test_large_rows_are_written_in_small_groups(spark, scratch):
     assert pq.ParquetFile(file).num_row_groups >= 2
 
 
+def test_shuffled_rows_are_dropped_once_written(spark, scratch):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in files.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    rows, before = spark.range(1000).repartition(3, "id"), shuffled()
+    written = katz._written(spark, rows, scratch)
+    deadline = time.monotonic() + 10  # executors are told to drop them, but not waited for
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before and written.count() == 1000
+    assert spark.conf.get(katz._DROP_SHUFFLED, None) in (None, "false")
+
+
+def test_packed_blocks_are_smaller_than_their_texts():
+    pick = random.Random(5)
+    texts = [" ".join(f"word{int(pick.paretovariate(0.7)) % 5000}" for _ in range(200)) for _ in range(500)]
+    docs = pa.RecordBatch.from_pydict({"doc_id": range(500), "text": texts, "held_out": [False] * 500})
+    [block] = katz._pack(iter([docs]))
+    assert block.nbytes < 2 * 500 * 201  # bytes a token
+    words, _ = word_hashes(docs["text"])
+    read = katz._Block(block, 0)
+    assert np.array_equal(read.vocabulary[read.tokens][read.tokens != np.searchsorted(read.vocabulary, katz.BOUNDARY)], words)
+
+
 def test_word_hashes_of_long_and_split_words():
     words, at = word_hashes(pa.array(["x" * 100_000 + " y", "y", None, "x" * 100_000]))
     assert at.tolist() == [0, 2, 3, 3, 4] and words[0] == words[3] and words[1] == words[2]
